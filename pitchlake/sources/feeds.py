@@ -37,22 +37,23 @@ def game_pk_of(doc: Column) -> Column:
     return F.when(is_int | is_digits, F.try_variant_get(raw, "$", "bigint"))
 
 
-def earliest_version_per_path(records: DataFrame) -> DataFrame:
-    """Keep one version of each file path: the earliest landed.
-
-    ``row_number() = 1`` lets Spark insert a per-partition group limit before
-    the shuffle, so repeated versions are cut down map-side.
-    """
-    w = Window.partitionBy("file_path").orderBy(F.col("file_modification_time").asc())
+def _one_per_path(records: DataFrame, order, partitions: int | None) -> DataFrame:
+    # row_number() = 1 lets Spark cut repeated versions with a per-partition
+    # group limit before the shuffle.
+    if partitions:
+        records = records.repartition(int(partitions), "file_path")
+    w = Window.partitionBy("file_path").orderBy(*order)
     return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_version_per_path(records: DataFrame) -> DataFrame:
+def earliest_version_per_path(records: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Keep one version of each file path: the earliest landed."""
+    return _one_per_path(records, [F.col("file_modification_time").asc()], partitions)
+
+
+def latest_version_per_path(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """Keep the latest version of each path (ties: the larger file)."""
-    w = Window.partitionBy("file_path").orderBy(
-        F.col("file_modification_time").desc(), F.col("file_size").desc()
-    )
-    return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return _one_per_path(records, [F.col("file_modification_time").desc(), F.col("file_size").desc()], partitions)
 
 
 def to_bronze_rows(records: DataFrame, batch_time: datetime) -> DataFrame:
