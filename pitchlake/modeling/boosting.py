@@ -1,41 +1,60 @@
-"""Gradient-boosted regression trees on MLlib.
-
-Settings are stated in the common boosted-tree vocabulary and mapped onto
-``GBTRegressor``:
-
-* ``learning_rate`` -> ``stepSize = learning_rate / 2``: MLlib fits each tree
-  to twice the residual of the squared error, so half the step gives the
-  same shrinkage of the residual.
-* ``num_leaves`` -> ``maxDepth = floor(log2(num_leaves))``: trees grow level by
-  level, so the depth whose full tree stays within the leaf budget.
+"""Gradient-boosted regression trees built from MLlib trees.
+
+Boosting starts from the training mean and adds one shrunken regression tree
+per round, each fitted to the current residuals: F = mean + lr * sum(h_m).
+Every round is an MLlib tree fit (a single-tree random forest, which gives
+row subsampling without replacement and per-node column sampling) over the
+cached training frame, followed by one pass that adds the new tree's step to
+the running prediction; lineage is cut with a checkpoint every few rounds.
+The trees are then assembled into an ordinary ``GBTRegressionModel``
+(the mean as a one-leaf first tree of weight 1, the rest weighted by the
+learning rate), so scoring, saving, loading and explanation use MLlib's
+model as is.
+
+MLlib's own ``GBTRegressor`` is not used because it fits its first tree to
+the raw labels with weight 1: on weakly predictive labels that unshrunken
+first tree overfits and later rounds cannot undo it.
+
+Settings use the common boosted-tree vocabulary:
+
+* ``num_leaves`` -> depth ``floor(log2(num_leaves))``: trees grow level by
+  level, so the deepest full tree within the leaf budget.
 * ``min_child_weight`` / ``min_child_samples`` -> ``minInstancesPerNode``
   (rounded up; the same thing for unweighted squared error).
-* ``subsample`` -> ``subsamplingRate``; ``colsample_bytree`` ->
-  ``featureSubsetStrategy`` as a fraction, applied per node.
+* ``subsample`` -> row sampling per tree; ``colsample_bytree`` -> feature
+  sampling as a fraction, applied per node.
 * ``reg_lambda`` has no MLlib counterpart; it is recorded and ignored.
 
-Several fits over one cached, encoded frame can run at once: each fit is
-a sequence of small Spark jobs, and submitting them from a thread pool keeps
-the executors busy between one fit's jobs.
+Several fits over one cached, encoded frame can run at once: each round is a
+few small Spark jobs, and submitting fits from a thread pool keeps the
+executors busy between one fit's jobs.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark import SparkContext
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.util import inheritable_thread_target
+from pyspark.sql import functions as F
 
 from pitchlake.modeling.encode import FEATURES
+from pitchlake.session import ensure_rdd_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
 LABEL = "label"
 PREDICTION = "prediction"
+RESIDUAL = "_residual"
+STEP = "_step"
+CURRENT = "_current"
+CHECKPOINT_EVERY = 10
+# Names the boosting procedure in the identity of stored fits, so a fit made
+# by a different procedure is never read back as if it were this one.
+METHOD = "mean-base-shrunken-trees-1"
 
 
 @dataclass(frozen=True)
@@ -63,17 +82,13 @@ class BoostedTrees:
         values = [v for v in (self.min_child_weight, self.min_child_samples) if v is not None]
         return max([1] + [int(math.ceil(v)) for v in values])
 
-    def estimator(self, features: str = FEATURES, label: str = LABEL) -> GBTRegressor:
-        if self.reg_lambda is not None:
-            log.info("reg_lambda=%s has no MLlib counterpart and is not applied", self.reg_lambda)
+    def learner(self, round_number: int) -> RandomForestRegressor:
+        """The MLlib learner of one boosting round (one tree on the residuals)."""
         subset = "all" if self.colsample_bytree >= 1.0 else repr(float(self.colsample_bytree))
-        return GBTRegressor(
-            featuresCol=features, labelCol=label, predictionCol=PREDICTION,
-            maxIter=int(self.n_estimators), stepSize=float(self.learning_rate) / 2.0,
-            maxDepth=self.depth, minInstancesPerNode=self.min_instances,
-            subsamplingRate=float(self.subsample), featureSubsetStrategy=subset,
-            maxBins=int(self.max_bins), seed=int(self.seed), lossType="squared",
-            checkpointInterval=10,
+        return RandomForestRegressor(
+            featuresCol=FEATURES, labelCol=RESIDUAL, predictionCol=STEP, numTrees=1, bootstrap=False,
+            subsamplingRate=float(self.subsample), featureSubsetStrategy=subset, maxDepth=self.depth,
+            minInstancesPerNode=self.min_instances, maxBins=int(self.max_bins), seed=int(self.seed) + round_number,
         )
 
     def as_dict(self) -> dict:
@@ -96,16 +111,53 @@ SWEEP = [
 ]
 
 
+def _assemble(trees, weights, num_features: int) -> GBTRegressionModel:
+    """An MLlib boosted-tree model from fitted trees and their weights."""
+    sc = SparkContext._active_spark_context
+    gateway, jvm = sc._gateway, sc._jvm
+    java_trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    java_weights = gateway.new_array(jvm.double, len(weights))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        java_trees[i] = tree._java_obj
+        java_weights[i] = float(weight)
+    uid = jvm.org.apache.spark.ml.util.Identifiable.randomUID("gbtr")
+    model = GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+        uid, java_trees, java_weights, int(num_features)))
+    return model
+
+
 def fit(train: DataFrame, settings: BoostedTrees) -> GBTRegressionModel:
-    """Fit on a frame with ``features`` and ``label`` columns (cache it first)."""
-    return settings.estimator().fit(train)
-
-
-def fit_many(train: DataFrame, settings: list[BoostedTrees], parallelism: int = 4) -> list[GBTRegressionModel]:
-    """Fit several settings on the same frame, submitting up to ``parallelism`` fits at once."""
-    if not settings:
-        return []
-    run = inheritable_thread_target(train.sparkSession)(lambda s: fit(train, s))
-    workers = max(1, min(int(parallelism), len(settings)))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(run, settings))
+    """Boost on a frame with ``features`` and ``label`` columns (cache it first)."""
+    if settings.reg_lambda is not None:
+        log.info("reg_lambda=%s has no MLlib counterpart and is not applied", settings.reg_lambda)
+    ensure_rdd_checkpoint_dir(train.sparkSession)
+    data = train.select(FEATURES, LABEL)
+    base = DecisionTreeRegressor(featuresCol=FEATURES, labelCol=LABEL, maxDepth=0).fit(data)
+    current = data.withColumn(CURRENT, F.lit(_root_prediction(base))).persist()
+    previous = None
+    trees, weights = [base], [1.0]
+    rate = float(settings.learning_rate)
+    for m in range(int(settings.n_estimators)):
+        residuals = current.withColumn(RESIDUAL, F.col(LABEL) - F.col(CURRENT))
+        forest = settings.learner(m).fit(residuals)
+        if previous is not None:
+            previous.unpersist()
+        trees.append(forest.trees[0])
+        weights.append(rate)
+        if m + 1 == int(settings.n_estimators):
+            break
+        stepped = forest.transform(current).select(FEATURES, LABEL, (F.col(CURRENT) + F.lit(rate) * F.col(STEP)).alias(CURRENT))
+        if (m + 1) % CHECKPOINT_EVERY == 0:
+            stepped = stepped.checkpoint(eager=True)
+        else:
+            stepped = stepped.persist()
+        previous, current = current, stepped
+    current.unpersist()
+    if previous is not None:
+        previous.unpersist()
+    return _assemble(trees, weights, base.numFeatures)
+
+
+def _root_prediction(tree) -> float:
+    """The prediction of a one-leaf tree (the training mean)."""
+    return float(tree._java_obj.rootNode().prediction())

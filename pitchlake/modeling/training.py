@@ -7,14 +7,18 @@ cache, and metrics come back as one aggregate row per evaluation.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from pitchlake.functions.metrics import regression_aggs
 from pitchlake.modeling import boosting
@@ -22,7 +26,7 @@ from pitchlake.modeling.boosting import LABEL, PREDICTION, BoostedTrees
 from pitchlake.modeling.contract import FeatureContract
 from pitchlake.modeling.encode import FEATURES, feature_names, fit_encoder
 from pitchlake.operators.cohort import KEY
-from pitchlake.session import ensure_rdd_checkpoint_dir
+from pitchlake.session import ensure_rdd_checkpoint_dir, work_root
 
 SPLIT = "split"
 ROWS_PER_PARTITION = 100_000
@@ -30,12 +34,17 @@ ROWS_PER_PARTITION = 100_000
 
 @dataclass
 class Prepared:
-    """Encoded rows of every split, cached, with the encoder fitted on ``fit_splits``."""
+    """Encoded rows of every split, cached, with the encoder fitted on ``fit_splits``.
+
+    ``key`` names the rows (source tables and split definition) when they come
+    from stored tables; fits on keyed frames are kept as reusable artifacts.
+    """
 
     contract: FeatureContract
     encoder: PipelineModel
     frame: DataFrame
     fit_splits: tuple[str, ...]
+    key: str | None = None
 
     def rows(self, *splits: str) -> DataFrame:
         return self.frame.where(F.col(SPLIT).isin(*splits))
@@ -48,7 +57,8 @@ class Prepared:
         self.frame.unpersist()
 
 
-def prepare(rows: DataFrame, contract: FeatureContract, fit_splits=("train",), impute: bool = True) -> Prepared:
+def prepare(rows: DataFrame, contract: FeatureContract, fit_splits=("train",), impute: bool = True,
+            key: str | None = None) -> Prepared:
     """Fit the encoder on ``fit_splits`` rows; encode and cache every row of ``rows``."""
     spark = rows.sparkSession
     ensure_rdd_checkpoint_dir(spark)
@@ -60,7 +70,7 @@ def prepare(rows: DataFrame, contract: FeatureContract, fit_splits=("train",), i
     parts = max(1, min(spark.sparkContext.defaultParallelism * 2, math.ceil(n / ROWS_PER_PARTITION)))
     frame = encoded.repartition(parts).persist()
     frame.count()
-    return Prepared(contract, encoder, frame, tuple(fit_splits))
+    return Prepared(contract, encoder, frame, tuple(fit_splits), key)
 
 
 def metrics(predictions: DataFrame, prefix: str = "") -> dict:
@@ -76,11 +86,39 @@ def mean_baseline_rmse(prepared: Prepared, fit_splits, eval_splits) -> float:
     return rows.agg(F.sqrt(F.avg((F.col(LABEL) - F.lit(mean)) ** 2))).first()[0]
 
 
+MODEL_MARKER = "_FITTED"
+
+
+def fit_model(prepared: Prepared, settings: BoostedTrees, fit_splits=("train",)) -> GBTRegressionModel:
+    """Fit ``settings`` on the ``fit_splits`` rows, or read the stored fit of the same rows and settings."""
+    if prepared.key is None:
+        return boosting.fit(prepared.rows(*fit_splits), settings)
+    spark = prepared.frame.sparkSession
+    identity = json.dumps([boosting.METHOD, prepared.key, prepared.contract.to_json(), list(prepared.fit_splits), list(fit_splits),
+                           settings.as_dict()], sort_keys=True, default=str)
+    folder = os.path.join(work_root(spark), "artifacts", "fit-" + hashlib.sha1(identity.encode()).hexdigest()[:20])
+    marker = os.path.join(folder.replace("file:", ""), MODEL_MARKER)
+    if os.path.exists(marker):
+        return GBTRegressionModel.load(os.path.join(folder, "model"))
+    model = boosting.fit(prepared.rows(*fit_splits), settings)
+    model.write().overwrite().save(os.path.join(folder, "model"))
+    with open(marker, "w") as fh:
+        fh.write(identity)
+    return model
+
+
+def fit_models(prepared: Prepared, settings: list[BoostedTrees], fit_splits=("train",),
+               parallelism: int = 4) -> list[GBTRegressionModel]:
+    """Fit several settings on the same rows, up to ``parallelism`` at once."""
+    run = inheritable_thread_target(prepared.frame.sparkSession)(lambda s: fit_model(prepared, s, fit_splits))
+    with ThreadPoolExecutor(max_workers=max(1, min(int(parallelism), len(settings)))) as pool:
+        return list(pool.map(run, settings))
+
+
 def fit_and_score(prepared: Prepared, settings: list[BoostedTrees], fit_splits=("train",),
                   eval_splits=(("test",),), parallelism: int = 4):
     """Fit every setting on ``fit_splits``; return (models, [metrics per eval split per setting])."""
-    train = prepared.rows(*fit_splits)
-    models = boosting.fit_many(train, settings, parallelism)
+    models = fit_models(prepared, settings, fit_splits, parallelism)
     results = []
     for model in models:
         per = {}

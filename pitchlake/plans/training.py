@@ -83,21 +83,28 @@ def holdout_rows(spark: SparkSession, tables_dir: str, season: int = TRAIN_SEASO
     return splits.holdout_split(rows, seed=seed)
 
 
-def fit_and_predict(rows: DataFrame, contract: FeatureContract, settings: BoostedTrees) -> DataFrame:
+def rows_key(kind: str, tables_dir: str, *parts) -> str:
+    """Names a training frame built from stored tables, so its fits can be reused."""
+    return "|".join([kind, os.path.abspath(tables_dir), *map(str, parts)])
+
+
+def fit_and_predict(rows: DataFrame, contract: FeatureContract, settings: BoostedTrees, key: str | None = None) -> DataFrame:
     """Fit on 'train' rows, predict every 'test' row: key, actual and prediction."""
-    prepared = training.prepare(rows, contract)
+    prepared = training.prepare(rows, contract, key=key)
     _require_rows(prepared, "train", "test")
-    model = boosting.fit(prepared.rows("train"), settings)
+    model = training.fit_model(prepared, settings)
     return model.transform(prepared.rows("test")).select(
         *KEY, F.col(LABEL).alias("actual"), F.col(PREDICTION).alias("prediction"))
 
 
 def run_fit_boosted_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fit_and_predict(holdout_rows(spark, tables_dir), PRODUCTION, boosting.SECOND_ATTEMPT)
+    return fit_and_predict(holdout_rows(spark, tables_dir), PRODUCTION, boosting.SECOND_ATTEMPT,
+                           rows_key("holdout", tables_dir, TRAIN_SEASON, 42))
 
 
 def run_fit_boosted_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fit_and_predict(holdout_rows(spark, tables_dir), BASIC, boosting.BASELINE)
+    return fit_and_predict(holdout_rows(spark, tables_dir), BASIC, boosting.BASELINE,
+                           rows_key("holdout", tables_dir, TRAIN_SEASON, 42))
 
 
 # Season-split runs ---------------------------------------------------------------
@@ -108,10 +115,10 @@ def complete_numeric_rows(silver: DataFrame) -> DataFrame:
     return rows.where(cohort.complete_condition(NUMERIC_INPUTS, []))
 
 
-def season_frames(rows: DataFrame, contracts: dict[str, FeatureContract]) -> dict[str, training.Prepared]:
+def season_frames(rows: DataFrame, contracts: dict[str, FeatureContract], key: str | None = None) -> dict[str, training.Prepared]:
     split = rows.where(F.col("season").isin(TRAIN_SEASON, TEST_SEASON)).withColumn(
         "split", F.when(F.col("season") == TRAIN_SEASON, F.lit("train")).otherwise(F.lit("test")))
-    prepared = {name: training.prepare(split, c) for name, c in contracts.items()}
+    prepared = {name: training.prepare(split, c, key=key) for name, c in contracts.items()}
     for p in prepared.values():
         _require_rows(p, "train", "test")
     return prepared
@@ -120,7 +127,7 @@ def season_frames(rows: DataFrame, contracts: dict[str, FeatureContract]) -> dic
 def _fit_rows(fits: list[tuple[str, training.Prepared, BoostedTrees]], parallelism: int) -> list[dict]:
     def job(name, prep, settings):
         def run():
-            model = boosting.fit(prep.rows("train"), settings)
+            model = training.fit_model(prep, settings)
             m = training.metrics(model.transform(prep.rows("test")), "test_")
             return {"fit": name, "test_rows": m["test_rows"], "test_rmse": m["test_rmse"],
                     "test_mae": m["test_mae"], "test_r2": m["test_r2"]}
@@ -128,8 +135,9 @@ def _fit_rows(fits: list[tuple[str, training.Prepared, BoostedTrees]], paralleli
     return _run_parallel(fits[0][1].frame.sparkSession, [job(*f) for f in fits], parallelism)
 
 
-def hyperparameter_sweep(rows: DataFrame, settings=boosting.SWEEP, parallelism: int = PARALLEL_FITS) -> DataFrame:
-    prepared = season_frames(rows, {"engineered": ENGINEERED})["engineered"]
+def hyperparameter_sweep(rows: DataFrame, settings=boosting.SWEEP, parallelism: int = PARALLEL_FITS,
+                         key: str | None = None) -> DataFrame:
+    prepared = season_frames(rows, {"engineered": ENGINEERED}, key)["engineered"]
     fits = [(f"sweep_{s.num_leaves}", prepared, s) for s in settings]
     results = _fit_rows(fits, parallelism)
     spark = rows.sparkSession
@@ -138,18 +146,19 @@ def hyperparameter_sweep(rows: DataFrame, settings=boosting.SWEEP, parallelism:
 
 
 def run_hyperparameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hyperparameter_sweep(complete_numeric_rows(release_silver(spark, tables_dir)))
+    return hyperparameter_sweep(complete_numeric_rows(release_silver(spark, tables_dir)),
+                                key=rows_key("season", tables_dir))
 
 
 BASELINE_FIT_SCHEMA = ("fit string, train_rows bigint, test_rows bigint, test_rmse double, "
                        "test_mae double, test_r2 double")
 
 
-def baseline_training_run(rows: DataFrame, parallelism: int = PARALLEL_FITS) -> DataFrame:
+def baseline_training_run(rows: DataFrame, parallelism: int = PARALLEL_FITS, key: str | None = None) -> DataFrame:
     """Baseline, second attempt and the four-setting sweep on 2024, tested on 2025."""
     stats = [r.asDict() for r in cohort.target_stats(rows).orderBy("season").collect()]
     _report("target_stats", stats)
-    prepared = season_frames(rows, {"basic": BASIC, "engineered": ENGINEERED})
+    prepared = season_frames(rows, {"basic": BASIC, "engineered": ENGINEERED}, key)
     counts = _require_rows(prepared["engineered"], "train", "test")
     _report("split_rows", counts)
     fits = [("baseline", prepared["basic"], boosting.BASELINE),
@@ -161,7 +170,8 @@ def baseline_training_run(rows: DataFrame, parallelism: int = PARALLEL_FITS) ->
 
 
 def run_baseline_training_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return baseline_training_run(complete_numeric_rows(release_silver(spark, tables_dir)))
+    return baseline_training_run(complete_numeric_rows(release_silver(spark, tables_dir)),
+                                 key=rows_key("season", tables_dir))
 
 
 # Candidate comparison ----------------------------------------------------------------
@@ -184,17 +194,18 @@ def exploration_split(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, str]:
     return cut.unionByName(frame.where(F.col("split") == "test")), strategy
 
 
-def compare_candidates(rows: DataFrame, parallelism: int = PARALLEL_FITS, model_root: str | None = None) -> DataFrame:
+def compare_candidates(rows: DataFrame, parallelism: int = PARALLEL_FITS, model_root: str | None = None,
+                       key: str | None = None) -> DataFrame:
     """Each recipe on each feature set, fitted on the train cut, scored on validation and test."""
     split, _ = exploration_split(rows)
-    prepared = {name: training.prepare(split, c) for name, c in FEATURE_SETS.items()}
+    prepared = {name: training.prepare(split, c, key=key) for name, c in FEATURE_SETS.items()}
     for p in prepared.values():
         _require_rows(p, "train", "validation", "test")
 
     def job(algorithm, feature_set):
         def run():
             prep = prepared[feature_set]
-            model = boosting.fit(prep.rows("train"), RECIPES[algorithm])
+            model = training.fit_model(prep, RECIPES[algorithm])
             v = training.metrics(model.transform(prep.rows("validation")), "v_")
             t = training.metrics(model.transform(prep.rows("test")), "t_")
             if model_root:
@@ -217,7 +228,8 @@ def rank_candidates(results: DataFrame) -> DataFrame:
 
 
 def run_compare_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rank_candidates(compare_candidates(cohort.training_rows(release_silver(spark, tables_dir))))
+    rows = cohort.training_rows(release_silver(spark, tables_dir))
+    return rank_candidates(compare_candidates(rows, key=rows_key("explore", tables_dir)))
 
 
 # Tuning and the final model ------------------------------------------------------------
@@ -246,7 +258,8 @@ SUMMARY_FILE = "summary.json"
 
 
 def train_final_model(rows_with_split: DataFrame, folder: str, trials: int = 8, seed: int = 42,
-                      contract: FeatureContract = PRODUCTION, parallelism: int | None = None) -> FinalModel:
+                      contract: FeatureContract = PRODUCTION, parallelism: int | None = None,
+                      key: str | None = None) -> FinalModel:
     """Tune on train vs validation, refit the best on train + validation, test once, save and reload.
 
     ``folder`` receives the model with its feature contract (``model``), the trial
@@ -256,13 +269,13 @@ def train_final_model(rows_with_split: DataFrame, folder: str, trials: int = 8,
         raise ValueError("trials must be positive")
     spark = rows_with_split.sparkSession
     parallelism = parallelism or fit_parallelism(spark)
-    tune_frame = training.prepare(rows_with_split, contract, fit_splits=("train",))
+    tune_frame = training.prepare(rows_with_split, contract, fit_splits=("train",), key=key)
     _require_rows(tune_frame, "train", "validation", "test")
     trial_table, best = tuning.tune(tune_frame, trials=trials, seed=seed, parallelism=parallelism)
     tune_frame.release()
-    final_frame = training.prepare(rows_with_split, contract, fit_splits=("train", "validation"))
+    final_frame = training.prepare(rows_with_split, contract, fit_splits=("train", "validation"), key=key)
     params = {k: v for k, v in best.items() if k != "trial_number"}
-    trees = boosting.fit(final_frame.rows("train", "validation"), tuning.settings_of(params, seed))
+    trees = training.fit_model(final_frame, tuning.settings_of(params, seed), ("train", "validation"))
     model = training.pipeline_model(final_frame, trees)
     test_metrics = training.metrics(trees.transform(final_frame.rows("test")), "test_")
     baseline = training.mean_baseline_rmse(final_frame, ("train", "validation"), ("test",))
@@ -309,10 +322,11 @@ def final_model_for(spark: SparkSession, tables_dir: str, trials: int = 8, seed:
     model (predictions, explanations, registration, scoring) share one fit.
     """
     folder = _artifact_folder(spark, "final", os.path.abspath(tables_dir), trials, seed, PRODUCTION.to_json(),
-                              TRAIN_SEASON, "holdout-v1")
+                              TRAIN_SEASON, boosting.METHOD)
     if os.path.exists(os.path.join(folder.replace("file:", ""), SUMMARY_FILE)):
         return load_final_model(spark, folder)
-    return train_final_model(holdout_rows(spark, tables_dir, seed=seed), folder, trials=trials, seed=seed)
+    return train_final_model(holdout_rows(spark, tables_dir, seed=seed), folder, trials=trials, seed=seed,
+                             key=rows_key("holdout", tables_dir, TRAIN_SEASON, seed))
 
 
 def run_tune_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,13 +376,15 @@ def run_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Whole jobs -------------------------------------------------------------------------------
 
-def explore_models(rows: DataFrame, root: str, trials: int = 16, parallelism: int | None = None) -> DataFrame:
+def explore_models(rows: DataFrame, root: str, trials: int = 16, parallelism: int | None = None,
+                   key: str | None = None) -> DataFrame:
     """Compare candidates, tune, refit, and write calibration and explanation diagnostics under ``root``."""
     spark = rows.sparkSession
     parallelism = parallelism or fit_parallelism(spark)
-    results = compare_candidates(rows, parallelism, model_root=os.path.join(root, "candidates")).orderBy("validation_rmse")
+    results = compare_candidates(rows, parallelism, model_root=os.path.join(root, "candidates"),
+                                 key=key).orderBy("validation_rmse")
     split, strategy = exploration_split(rows)
-    final = train_final_model(split, os.path.join(root, "final"), trials=trials, parallelism=parallelism)
+    final = train_final_model(split, os.path.join(root, "final"), trials=trials, parallelism=parallelism, key=key)
     held_out = split.where(F.col("split") == "test").drop("split")
     predicted_vs_actual(final, held_out).write.mode("overwrite").parquet(os.path.join(root, "predicted_vs_actual"))
     calibration.calibration_bins(spark_read(rows, root, "predicted_vs_actual"), actual="actual", pred="predicted") \
@@ -386,7 +402,7 @@ def spark_read(rows: DataFrame, root: str, name: str) -> DataFrame:
 
 def run_explore_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = cohort.training_rows(release_silver(spark, tables_dir))
-    return explore_models(rows, fresh_folder(spark, "explore"))
+    return explore_models(rows, fresh_folder(spark, "explore"), key=rows_key("explore", tables_dir))
 
 
 TRAIN_REGISTER_SCHEMA = ("trials int, best_trial int, train_rows bigint, test_rows bigint, test_rmse double, "

@@ -64,7 +64,19 @@ def test_leaf_budget_maps_to_a_depth_within_budget():
     assert boosting.BoostedTrees(num_leaves=40, max_depth=None).depth == 5
     assert boosting.BoostedTrees(num_leaves=128, max_depth=None).depth == 7
     assert boosting.BoostedTrees(min_child_weight=6.2).min_instances == 7
-    assert boosting.BoostedTrees(learning_rate=0.04).estimator().getStepSize() == pytest.approx(0.02)
+    learner = boosting.BoostedTrees(subsample=0.9, colsample_bytree=0.8, seed=42).learner(3)
+    assert learner.getNumTrees() == 1 and not learner.getBootstrap() and learner.getSeed() == 45
+    assert learner.getFeatureSubsetStrategy() == "0.8" and learner.getSubsamplingRate() == pytest.approx(0.9)
+
+
+def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark):
+    rows = planted(spark, n=400)
+    prepared = training.prepare(rows, CONTRACT)
+    model = boosting.fit(prepared.rows("train"), boosting.BoostedTrees(n_estimators=5, learning_rate=0.1, max_depth=2))
+    assert model.treeWeights == [1.0] + [0.1] * 5
+    mean = prepared.rows("train").agg(F.avg("label")).first()[0]
+    assert model.trees[0].numNodes == 1
+    assert model.trees[0]._java_obj.rootNode().prediction() == pytest.approx(mean)
 
 
 def test_trials_are_seeded_and_in_range():
