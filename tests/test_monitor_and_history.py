@@ -101,3 +101,12 @@ def test_history_upsert_is_idempotent_and_order_free(spark, scratch):
     current = history.read_history(spark, a)
     assert current.groupBy(*history.HISTORY_KEY).count().where("count > 1").count() == 0
     assert current.where("game_pk = 7001").agg(F.min("predicted_run_value")).first()[0] == 0.5
+
+
+def test_range_split_drift_equals_single_window_drift(spark):
+    log = make_log(spark, days=4, per_day=60, shift_day=3)
+    values = monitoring._numeric_values(log)
+    group = ["model_version", "column_name"]
+    whole = monitoring.ks_drift(values, group)
+    split = monitoring.ks_drift(values, group, max_values_per_task=0)
+    assert close_enough(spark_rows(split)[0], spark_rows(whole)[0], places=9)
