@@ -322,7 +322,7 @@ def final_model_for(spark: SparkSession, tables_dir: str, trials: int = 8, seed:
     model (predictions, explanations, registration, scoring) share one fit.
     """
     folder = _artifact_folder(spark, "final", os.path.abspath(tables_dir), trials, seed, PRODUCTION.to_json(),
-                              TRAIN_SEASON, boosting.METHOD)
+                              TRAIN_SEASON, boosting.METHOD, tuning.SEARCH_SPACE)
     if os.path.exists(os.path.join(folder.replace("file:", ""), SUMMARY_FILE)):
         return load_final_model(spark, folder)
     return train_final_model(holdout_rows(spark, tables_dir, seed=seed), folder, trials=trials, seed=seed,

@@ -29,6 +29,9 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables, models and checkpoints of this session.
 
@@ -45,10 +48,12 @@ def work_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a shared folder on a cluster; jobs keep their "
             "tables and streaming checkpoints there"
         )
-    folder = tempfile.mkdtemp(prefix="pitchlake-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "_rdd_checkpoints"))
-    return folder
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        folder = tempfile.mkdtemp(prefix="pitchlake-")
+        spark.sparkContext.setCheckpointDir(os.path.join(folder, "_rdd_checkpoints"))
+        _LOCAL_ROOTS[app] = folder
+    return _LOCAL_ROOTS[app]
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

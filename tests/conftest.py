@@ -28,14 +28,25 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if not os.environ.get("SPARK_CONF_DIR") and not _configured_checkpoint_dir():
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
+def _configured_checkpoint_dir() -> str | None:
+    """The checkpoint folder the installation's Spark defaults name, if any."""
+    home = os.environ.get("SPARK_HOME") or os.path.dirname(__import__("pyspark").__file__)
+    defaults = os.path.join(home, "conf", "spark-defaults.conf")
+    if os.path.exists(defaults):
+        for line in open(defaults):
+            parts = line.split()
+            if len(parts) >= 2 and parts[0] == "spark.checkpoint.dir":
+                return parts[1]
+    return None
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(_data_root(), "sf0.001")
