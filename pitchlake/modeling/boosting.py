@@ -20,7 +20,9 @@ Settings use the common boosted-tree vocabulary:
 * ``num_leaves`` -> depth ``floor(log2(num_leaves))``: trees grow level by
   level, so the deepest full tree within the leaf budget.
 * ``min_child_weight`` / ``min_child_samples`` -> ``minInstancesPerNode``
-  (rounded up; the same thing for unweighted squared error).
+  (rounded up; the same thing for unweighted squared error).  Leaf-budget
+  settings without ``min_child_samples`` keep at least 20 rows per leaf, the
+  usual default of leaf-wise boosting.
 * ``subsample`` -> row sampling per tree; ``colsample_bytree`` -> feature
   sampling as a fraction, applied per node.
 * ``reg_lambda`` has no MLlib counterpart; it is recorded and ignored.
@@ -54,7 +56,10 @@ CURRENT = "_current"
 CHECKPOINT_EVERY = 10
 # Names the boosting procedure in the identity of stored fits, so a fit made
 # by a different procedure is never read back as if it were this one.
-METHOD = "mean-base-shrunken-trees-1"
+METHOD = "mean-base-shrunken-trees-2"
+# Smallest leaf of leaf-budget settings when none is given: the usual default
+# of leaf-wise boosting libraries (20 rows per leaf).
+LEAF_BUDGET_MIN_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -80,6 +85,8 @@ class BoostedTrees:
     @property
     def min_instances(self) -> int:
         values = [v for v in (self.min_child_weight, self.min_child_samples) if v is not None]
+        if self.num_leaves is not None and self.min_child_samples is None:
+            values.append(LEAF_BUDGET_MIN_ROWS)
         return max([1] + [int(math.ceil(v)) for v in values])
 
     def learner(self, round_number: int) -> RandomForestRegressor:

@@ -64,6 +64,8 @@ def test_leaf_budget_maps_to_a_depth_within_budget():
     assert boosting.BoostedTrees(num_leaves=40, max_depth=None).depth == 5
     assert boosting.BoostedTrees(num_leaves=128, max_depth=None).depth == 7
     assert boosting.BoostedTrees(min_child_weight=6.2).min_instances == 7
+    assert boosting.BoostedTrees(num_leaves=40, max_depth=None).min_instances == 20
+    assert boosting.BoostedTrees(num_leaves=48, max_depth=None, min_child_samples=80).min_instances == 80
     learner = boosting.BoostedTrees(subsample=0.9, colsample_bytree=0.8, seed=42).learner(3)
     assert learner.getNumTrees() == 1 and not learner.getBootstrap() and learner.getSeed() == 45
     assert learner.getFeatureSubsetStrategy() == "0.8" and learner.getSubsamplingRate() == pytest.approx(0.9)
