@@ -292,3 +292,33 @@ def monitor_report(table_rows: DataFrame) -> DataFrame:
     return joined.select(
         "window_start", "model_version", "row_count", (F.col("row_count") - F.col("p_count")).alias("count_delta")
     ).orderBy("window_start", "model_version")
+
+
+def model_version_comparison(log: DataFrame) -> DataFrame:
+    """Quality of every pair of model versions on the pitches both scored.
+
+    The log is first reduced to the current prediction per pitch and version
+    (latest scoring, then the largest prediction), so a pitch contributes at
+    most one pair per version pair however often it was rescored.  Only
+    labelled pitches count.  Versions pair on the pitch key, with the smaller
+    version text as ``version_a``.
+    """
+    from pitchlake.operators.history import current_rows
+
+    keys = ["game_pk", "at_bat_index", "pitch_number"]
+    current = current_rows(log.where(F.col("model_version").isNotNull())).where(both_present(ACTUAL, PREDICTED))
+    a = current.select(*keys, F.col("model_version").alias("version_a"),
+                       F.col(PREDICTED).alias("pred_a"), F.col(ACTUAL).alias("actual"))
+    b = current.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("model_version").alias("version_b"),
+                       F.col(PREDICTED).alias("pred_b"))
+    cond = F.col("version_a") < F.col("version_b")
+    for k in keys:
+        cond = cond & a[k].eqNullSafe(b[f"_b_{k}"])
+    pairs = a.join(b, cond, "inner")
+    ea, eb = F.col("pred_a") - F.col("actual"), F.col("pred_b") - F.col("actual")
+    return pairs.groupBy("version_a", "version_b").agg(
+        F.count(F.lit(1)).alias("pitches"),
+        F.sqrt(F.avg(ea * ea)).alias("rmse_a"), F.sqrt(F.avg(eb * eb)).alias("rmse_b"),
+        F.avg(F.abs(ea)).alias("mae_a"), F.avg(F.abs(eb)).alias("mae_b"),
+        F.avg(F.col("pred_b") - F.col("pred_a")).alias("mean_prediction_shift"),
+    )

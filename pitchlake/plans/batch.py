@@ -225,3 +225,7 @@ def run_resolve_model_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_validate_scoring_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.validate_scoring_inputs(read_table(spark, tables_dir, "model_versions"), _release(spark, tables_dir))
+
+
+def run_model_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.model_version_comparison(_log(spark, tables_dir))

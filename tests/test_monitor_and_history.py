@@ -6,6 +6,7 @@ import os
 import random
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.operators import history, monitoring
@@ -110,3 +111,19 @@ def test_range_split_drift_equals_single_window_drift(spark):
     whole = monitoring.ks_drift(values, group)
     split = monitoring.ks_drift(values, group, max_values_per_task=0)
     assert close_enough(spark_rows(split)[0], spark_rows(whole)[0], places=9)
+
+
+def test_version_comparison_uses_current_predictions_on_shared_pitches(spark):
+    base = make_log(spark, days=1, per_day=8).drop("model_version", "predicted_run_value", "actual_run_value")
+    rows = base.withColumn("actual_run_value", F.lit(0.0))
+    v3 = rows.withColumn("model_version", F.lit("3")).withColumn("predicted_run_value", F.lit(0.1))
+    v4 = rows.where("pitch_number <= 2").withColumn("model_version", F.lit("4")) \
+        .withColumn("predicted_run_value", F.lit(0.3))
+    stale = v4.withColumn("scored_at", F.col("scored_at") - F.expr("INTERVAL 1 DAY")) \
+        .withColumn("predicted_run_value", F.lit(9.0))
+    out = monitoring.model_version_comparison(v3.unionByName(v4).unionByName(stale)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["version_a"], r["version_b"], r["pitches"]) == ("3", "4", 4)
+    assert r["rmse_a"] == pytest.approx(0.1) and r["rmse_b"] == pytest.approx(0.3)
+    assert r["mean_prediction_shift"] == pytest.approx(0.2)

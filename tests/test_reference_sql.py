@@ -46,6 +46,7 @@ JOBS = {
     "monitor_report": batch.run_monitor_report,
     "resolve_model_alias": batch.run_resolve_model_alias,
     "upsert_prediction_history": monitor.run_upsert_prediction_history,
+    "model_version_comparison": batch.run_model_version_comparison,
 }
 
 STREAMED = {
