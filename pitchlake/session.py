@@ -57,11 +57,24 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the work root for one run of one job."""
-    path = os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unique path under the work root for one run of one job.
+
+    Nothing is created here: the writers that fill it make the folder, in
+    whichever store the path names.
+    """
+    return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def write_and_reread(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the work root and return the stored rows.
+
+    Cuts the lineage with a copy that every executor can read, so a lost
+    executor never causes the steps before it to run again.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
