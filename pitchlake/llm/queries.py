@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import decontamination, mixing, quality_rules, sharding, simhash
+from pitchlake.llm import (
+    decontamination,
+    html_text,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    secrets,
+    sharding,
+    simhash,
+    token_counts,
+)
 from pitchlake.session import read_table
 
 
@@ -55,3 +65,42 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the known forms and the places of all findings."""
+    found = secrets.find(read_table(spark, tables_dir, "documents"))
+
+    def count(form: str):
+        return F.size(F.filter("known", lambda x: x["form"] == form)).cast("long").alias(f"n_{form}")
+
+    return found.select(
+        F.col("key").alias("doc_id"), *[count(f.name) for f in secrets.FORMS],
+        F.sha2(secrets.listed(F.col("known")), 256).alias("base_sha256"),
+        secrets.listed(F.sort_array(F.concat("known", "random"))).alias("spans"),
+    )
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    counted = docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.count_tokens(docs["text"]).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", html_text.extract(pages["html"]).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones outside a held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents")
+    voters = quality_classifier.fit_sample(docs, read_table(spark, tables_dir, "labels"))
+    scored = docs.select("doc_id", F.coalesce(quality_classifier.held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+                         quality_classifier.score(docs, voters).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
