@@ -6,6 +6,7 @@ import json
 import os
 from dataclasses import asdict, dataclass, field
 
+from pitchlake import store
 from pitchlake.operators.cohort import BASIC_INPUTS, CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
 
 CONTRACT_FILE = "feature_contract.json"
@@ -39,15 +40,11 @@ class FeatureContract:
                                tuple(d.get("ordered_inputs", ())))
 
     def save(self, model_dir: str) -> None:
-        local = model_dir.replace("file:", "")
-        os.makedirs(local, exist_ok=True)
-        with open(os.path.join(local, CONTRACT_FILE), "w") as fh:
-            fh.write(self.to_json())
+        store.write_text(os.path.join(model_dir, CONTRACT_FILE), self.to_json())
 
     @staticmethod
     def load(model_dir: str) -> "FeatureContract":
-        with open(os.path.join(model_dir.replace("file:", ""), CONTRACT_FILE)) as fh:
-            return FeatureContract.from_json(fh.read())
+        return FeatureContract.from_json(store.read_text(os.path.join(model_dir, CONTRACT_FILE)))
 
 
 # Feature sets of the run-value model.

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake import store
 from pitchlake.modeling.contract import FeatureContract
 from pitchlake.operators.registry import resolve_model_alias
 
@@ -39,8 +40,7 @@ class ModelStore:
         return os.path.join(self.root, "models", model_name, str(version))
 
     def versions(self) -> DataFrame:
-        local = self.table.replace("file:", "")
-        if not os.path.isdir(local):
+        if not store.has_rows(self.table):
             return self.spark.createDataFrame([], REGISTRY_SCHEMA)
         return self.spark.read.parquet(self.table)
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from pitchlake import store
 from pitchlake.functions.metrics import regression_aggs
 from pitchlake.modeling import boosting
 from pitchlake.modeling.boosting import LABEL, PREDICTION, BoostedTrees
@@ -97,13 +98,12 @@ def fit_model(prepared: Prepared, settings: BoostedTrees, fit_splits=("train",))
     identity = json.dumps([boosting.METHOD, prepared.key, prepared.contract.to_json(), list(prepared.fit_splits), list(fit_splits),
                            settings.as_dict()], sort_keys=True, default=str)
     folder = os.path.join(work_root(spark), "artifacts", "fit-" + hashlib.sha1(identity.encode()).hexdigest()[:20])
-    marker = os.path.join(folder.replace("file:", ""), MODEL_MARKER)
-    if os.path.exists(marker):
+    marker = os.path.join(folder, MODEL_MARKER)
+    if store.exists(marker):
         return GBTRegressionModel.load(os.path.join(folder, "model"))
     model = boosting.fit(prepared.rows(*fit_splits), settings)
     model.write().overwrite().save(os.path.join(folder, "model"))
-    with open(marker, "w") as fh:
-        fh.write(identity)
+    store.write_text(marker, identity)
     return model
 
 
@@ -148,12 +148,8 @@ def trees_of(model: PipelineModel) -> GBTRegressionModel:
 
 def predictions_agree(fitted: PipelineModel, reloaded: PipelineModel, rows: DataFrame) -> bool:
     """True when both models give identical predictions on every row of ``rows``."""
-    base = rows.withColumn("_rid", F.monotonically_increasing_id()).persist()
-    a = fitted.transform(base).select("_rid", F.col(PREDICTION).alias("a"))
-    b = reloaded.transform(base).select("_rid", F.col(PREDICTION).alias("b"))
-    mismatches = a.join(b, "_rid", "full").where(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count()
-    base.unpersist()
-    return mismatches == 0
+    first = fitted.transform(rows).select(*rows.columns, F.col(PREDICTION).alias("_fitted"))
+    return reloaded.transform(first).where(~F.col(PREDICTION).eqNullSafe(F.col("_fitted"))).isEmpty()
 
 
 def check_round_trip(model: PipelineModel, path: str, rows: DataFrame) -> PipelineModel:

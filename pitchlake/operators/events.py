@@ -91,8 +91,8 @@ def _fields(source: str, level: str, names=None):
 
 
 def _plays(bronze: DataFrame, game_names=None) -> DataFrame:
-    docs = bronze.where(F.col("data").isNotNull())
-    return docs.select(
+    # A null document has no plays, so it needs no filter, for which it would be parsed again.
+    return bronze.select(
         *_fields("data", "game", game_names),
         "file_path", "file_batch_time",
         F.explode(F.try_variant_get(F.col("data"), "$.liveData.plays.allPlays", "array<variant>")).alias("play"),

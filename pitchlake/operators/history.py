@@ -10,11 +10,10 @@ batch order does not matter.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchlake import store
 from pitchlake.session import ensure_rdd_checkpoint_dir
 
 HISTORY_KEY = ["game_pk", "at_bat_index", "pitch_number", "model_version"]
@@ -33,17 +32,12 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _exists(path: str) -> bool:
-    local = path.replace("file:", "")
-    return os.path.isdir(local) and any(n.startswith(f"{BUCKET}=") for n in os.listdir(local))
-
-
 def upsert_batch(spark: SparkSession, batch: DataFrame, history_path: str, buckets: int = 64) -> None:
     """Merge one scoring batch into the history table at ``history_path``."""
     ensure_rdd_checkpoint_dir(spark)
     columns = batch.columns
     incoming = batch.withColumn(BUCKET, key_bucket(buckets))
-    if _exists(history_path):
+    if store.has_rows(history_path):
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         stored = spark.read.parquet(history_path).where(F.col(BUCKET).isin(touched))
         merged = current_rows(stored.select(*columns, BUCKET).unionByName(incoming))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from pitchlake import store
 from pitchlake.modeling import boosting, explain, training, tuning
 from pitchlake.modeling.boosting import LABEL, PREDICTION, BoostedTrees
 from pitchlake.modeling.contract import BASIC, BASIC_WITH_HANDS, ENGINEERED, PRODUCTION, FeatureContract
@@ -27,7 +28,7 @@ from pitchlake.modeling.encode import fit_encoder
 from pitchlake.modeling.registry import ModelStore
 from pitchlake.operators import calibration, cohort, splits
 from pitchlake.operators.cohort import KEY, NUMERIC_INPUTS
-from pitchlake.session import fresh_folder, read_table, work_root
+from pitchlake.session import fresh_folder, read_table, table_path, work_root
 
 log = logging.getLogger(__name__)
 
@@ -84,8 +85,12 @@ def holdout_rows(spark: SparkSession, tables_dir: str, season: int = TRAIN_SEASO
 
 
 def rows_key(kind: str, tables_dir: str, *parts) -> str:
-    """Names a training frame built from stored tables, so its fits can be reused."""
-    return "|".join([kind, os.path.abspath(tables_dir), *map(str, parts)])
+    """Names a training frame built from stored tables, so its fits can be reused.
+
+    Names, sizes and times of the stored files are part of it: new pitches in the
+    same folder get a new fit.
+    """
+    return "|".join([kind, tables_dir, *map(str, parts), *map(str, store.entries(table_path(tables_dir, "release_pitches")))])
 
 
 def fit_and_predict(rows: DataFrame, contract: FeatureContract, settings: BoostedTrees, key: str | None = None) -> DataFrame:
@@ -291,15 +296,13 @@ def train_final_model(rows_with_split: DataFrame, folder: str, trials: int = 8,
         "test_rmse": test_metrics["test_rmse"], "test_mae": test_metrics["test_mae"],
         "test_r2": test_metrics["test_r2"], "mean_baseline_rmse": baseline, "params": params,
     }
-    with open(os.path.join(folder.replace("file:", ""), SUMMARY_FILE), "w") as fh:
-        json.dump(summary, fh, default=str)
+    store.write_text(os.path.join(folder, SUMMARY_FILE), json.dumps(summary, default=str))
     _report("final_model", summary)
     return load_final_model(spark, folder)
 
 
 def load_final_model(spark: SparkSession, folder: str) -> FinalModel:
-    with open(os.path.join(folder.replace("file:", ""), SUMMARY_FILE)) as fh:
-        summary = json.load(fh)
+    summary = json.loads(store.read_text(os.path.join(folder, SUMMARY_FILE)))
     model, contract = training.load_model(os.path.join(folder, "model"))
     trials = spark.read.parquet(os.path.join(folder, "trials"))
     return FinalModel(model, os.path.join(folder, "model"), contract, trials, summary)
@@ -321,9 +324,9 @@ def final_model_for(spark: SparkSession, tables_dir: str, trials: int = 8, seed:
     is read back instead of training again, so the jobs that consume the final
     model (predictions, explanations, registration, scoring) share one fit.
     """
-    folder = _artifact_folder(spark, "final", os.path.abspath(tables_dir), trials, seed, PRODUCTION.to_json(),
+    folder = _artifact_folder(spark, "final", rows_key("final", tables_dir), trials, seed, PRODUCTION.to_json(),
                               TRAIN_SEASON, boosting.METHOD, tuning.SEARCH_SPACE)
-    if os.path.exists(os.path.join(folder.replace("file:", ""), SUMMARY_FILE)):
+    if store.exists(os.path.join(folder, SUMMARY_FILE)):
         return load_final_model(spark, folder)
     return train_final_model(holdout_rows(spark, tables_dir, seed=seed), folder, trials=trials, seed=seed,
                              key=rows_key("holdout", tables_dir, TRAIN_SEASON, seed))

@@ -21,10 +21,18 @@ BRONZE_COLUMNS = [
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 DIGITS = r"^[0-9]+$"
 
+END_OF_BODY = "@end@"
+
 
 def parse_body(body: Column) -> Column:
-    """The body as one variant value; null unless it is one complete JSON value."""
-    return F.try_parse_json(body)
+    """The body as one variant value; null unless it is one complete JSON value.
+
+    The parser ignores text after a value, so the body is read as the first item
+    of a list whose second item must then be the one added here.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_OF_BODY}"]')))
+    complete = F.filter(F.array(listed), lambda v: F.try_variant_get(v, "$[1]", "string") == END_OF_BODY)
+    return F.try_variant_get(F.get(complete, F.lit(0)), "$[0]", "variant")
 
 
 def game_pk_of(doc: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.metrics import both_present, regression_aggs
 from pitchlake.operators import monitoring
+from pitchlake.operators.reports import mean_run_value
 
 
 def _overwrite(path: str):
@@ -40,7 +41,7 @@ def pitch_type_totals(silver_rows: DataFrame) -> DataFrame:
     """Streaming pitch counts and mean run value (4 places) per season and pitch type."""
     return silver_rows.groupBy("season", "pitch_type").agg(
         F.count(F.lit(1)).alias("pitches"),
-        F.round(F.avg("pitch_rv"), 4).cast("double").alias("avg_pitch_rv"),
+        mean_run_value(),
     )
 
 
