@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 #: Places within a window that each seed looks at.
 MASKS = ((0, 2, 3, 6, 8), (0, 1, 2, 7, 9))
-#: Shortest stretch reported, in words, and the penalty of a differing word: at least 4 of 5 words are equal.
+#: Shortest stretch reported, in words, and the least share of equal words in it.
 MIN_WORDS = 12
-PENALTY = 4
+MIN_EQUAL = 0.8
+#: What a differing word costs, in equal words, when the best stretch of an alignment is sought.
+PENALTY = 2
 #: Words of test items whose seeds are sent to the executors at a time (about 100 MB); larger sets go in several blocks.
 BLOCK_WORDS = 500_000
 
@@ -102,7 +104,8 @@ def overlaps(docs: DataFrame, tests: DataFrame, key: str | Column = "doc_id", te
         hits = hits.join(F.broadcast(block), "item_id").select(
             "key", "item_id", _longest_overlap(F.col("words"), F.col("item_words"), F.col("at") - F.col("item_at")).alias("overlap"),
             F.size("item_words").alias("item_size"))
-        hits = hits.where(F.col("overlap.words") >= F.least(F.lit(MIN_WORDS), F.col("item_size")))
+        hits = hits.where((F.col("overlap.words") >= F.least(F.lit(MIN_WORDS), F.col("item_size")))
+                          & (F.col("overlap.equal_words") >= MIN_EQUAL * F.col("overlap.words")))
         found = hits if found is None else found.union(hits)
     return found.groupBy("key", "item_id").agg(F.max("overlap").alias("overlap")).select(
         "key", "item_id", F.col("overlap.words").alias("words"), F.col("overlap.equal_words").alias("equal_words"))

@@ -44,7 +44,7 @@ ENCODINGS = (
     ("0123456789abcdef", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", 0.8),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", 1.1),
     ("0123456789abcdefghijklmnopqrstuvwxyz", r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", 1.3),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 3.2),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 2.2),
 )
 #: Largest share of false alarms among the reported strings, and standard errors at which the other tests reject.
 FALSE_SHARE = 0.01
