@@ -56,13 +56,11 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document on the metadata curve; shards hold equal numbers of rows."""
-    docs = read_table(spark, tables_dir, "documents")
-    text = F.col("row.text")
-    return sharding.shards(docs).select(
-        F.col("row.doc_id").alias("doc_id"),
-        sharding.size_of(text).alias("size"),
-        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", "slot",
+    text = F.col("text")
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", "source", sharding.size_of(text).alias("size"), sharding.checksum_of(text).alias("text_crc32"))
+    return sharding.shards(docs, size=F.col("size"), check=F.col("text_crc32")).select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
 

@@ -60,20 +60,26 @@ def size_of(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def shards(docs: DataFrame, count: int = 8) -> DataFrame:
+def checksum_of(text: Column) -> Column:
+    return F.crc32(F.coalesce(text, F.lit("")))
+
+
+def shards(docs: DataFrame, count: int = 8, size: Column | None = None, check: Column | None = None) -> DataFrame:
     """``docs`` in ``row``, each with its ``shard`` (0 to ``count`` - 1) and ``slot`` in it, in curve order.
 
     Shards differ by one row at most; slots are gapless from 0.  Within a cell,
     documents are ordered by id and checksum, null ids first; repeated rows each
     get a slot.  Null texts and metadata have cells of their own.  Rows move
-    once, to the place on the curve where they are written.
+    once, to the place on the curve where they are written.  To plan shards
+    without moving texts, give ``docs`` without them but with ``size`` and ``check``.
     """
-    size = size_of(F.col("text"))
+    size = size_of(F.col("text")) if size is None else size
+    check = checksum_of(F.col("text")) if check is None else check
     placed = docs.select(
         F.struct("*").alias("row"),
         curve(_level(F.col("lang")), _level(F.col("source")), F.least(F.lit(LEVELS - 1), F.floor(F.log2(size)))).alias("cell"),
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(SLICES)).cast("int").alias("slice"),
-        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("check"),
+        F.pmod(F.xxhash64(F.col("doc_id"), check), F.lit(SLICES)).cast("int").alias("slice"),
+        check.alias("check"),
     )
     # At most 4,096 cells and 262,144 slices, whatever the number of documents.
     slices = placed.groupBy("cell", "slice").agg(F.count("*").alias("n"))
