@@ -1,65 +1,57 @@
-"""Gradient-boosted regression trees built from MLlib trees.
+"""Gradient-boosted regression trees over rows that stay on the executors.
 
 Boosting starts from the training mean and adds one shrunken regression tree
-per round, each fitted to the current residuals: F = mean + lr * sum(h_m).
-Every round is an MLlib tree fit (a single-tree random forest, which gives
-row subsampling without replacement and per-node column sampling) over the
-cached training frame, followed by one pass that adds the new tree's step to
-the running prediction; lineage is cut with a checkpoint every few rounds.
-The trees are then assembled into an ordinary ``GBTRegressionModel``
-(the mean as a one-leaf first tree of weight 1, the rest weighted by the
-learning rate), so scoring, saving, loading and explanation use MLlib's
-model as is.
-
-MLlib's own ``GBTRegressor`` is not used because it fits its first tree to
-the raw labels with weight 1: on weakly predictive labels that unshrunken
-first tree overfits and later rounds cannot undo it.
+per round, each fitted to the current residuals: F = mean + rate * sum(h_m).
+Features are binned once per fit at approximate quantiles.  Each partition then
+holds its rows as compact arrays, and a tree grows from histograms that the
+executors sum: one small Spark job per tree level, whatever the row count.
+A table of a single partition needs no sums from elsewhere, so its one task
+grows all trees itself by the same steps; the trees are the same either way.
+
+The result is an ordinary ``GBTRegressionModel`` (the mean as a one-leaf first
+tree of weight 1, the rest weighted by the learning rate), so scoring, saving,
+loading and explanation use MLlib's model as is.
 
 Settings use the common boosted-tree vocabulary:
 
-* ``num_leaves`` -> depth ``floor(log2(num_leaves))``: trees grow level by
-  level, so the deepest full tree within the leaf budget.
-* ``min_child_weight`` / ``min_child_samples`` -> ``minInstancesPerNode``
-  (rounded up; the same thing for unweighted squared error).  Leaf-budget
-  settings without ``min_child_samples`` keep at least 20 rows per leaf, the
-  usual default of leaf-wise boosting.
-* ``subsample`` -> row sampling per tree; ``colsample_bytree`` -> feature
-  sampling as a fraction, applied per node.
-* ``reg_lambda`` has no MLlib counterpart; it is recorded and ignored.
-
-Several fits over one cached, encoded frame can run at once: each round is a
-few small Spark jobs, and submitting fits from a thread pool keeps the
-executors busy between one fit's jobs.
+* ``max_depth`` grows trees level by level; ``num_leaves`` instead splits the
+  leaf with the largest gain first until the budget is used.
+* ``min_child_weight`` / ``min_child_samples``: fewest rows in a leaf (the same
+  thing for unweighted squared error).
+* ``subsample`` / ``colsample_bytree``: share of rows / features that a tree uses.
+* ``reg_lambda``: L2 penalty on leaf values.
 """
 
 from __future__ import annotations
 
-import logging
+import json
 import math
+import os
+import uuid
 from dataclasses import asdict, dataclass, replace
 
-from pyspark import SparkContext
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.modeling import trees
 from pitchlake.modeling.encode import FEATURES
-from pitchlake.session import ensure_rdd_checkpoint_dir
-
-log = logging.getLogger(__name__)
+from pitchlake.session import ensure_rdd_checkpoint_dir, fresh_folder
 
 LABEL = "label"
 PREDICTION = "prediction"
-RESIDUAL = "_residual"
-STEP = "_step"
-CURRENT = "_current"
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 20
 # Names the boosting procedure in the identity of stored fits, so a fit made
 # by a different procedure is never read back as if it were this one.
-METHOD = "mean-base-shrunken-trees-2"
-# Smallest leaf of leaf-budget settings when none is given: the usual default
-# of leaf-wise boosting libraries (20 rows per leaf).
+METHOD = "summed-histograms-1"
+# Usual defaults of leaf-wise and depth-wise boosting libraries.
 LEAF_BUDGET_MIN_ROWS = 20
+DEPTH_PENALTY = 1.0
 
 
 @dataclass(frozen=True)
@@ -76,12 +68,6 @@ class BoostedTrees:
     seed: int = 42
     max_bins: int = 32
 
-    @property
-    def depth(self) -> int:
-        if self.num_leaves is not None:
-            return max(1, int(math.floor(math.log2(self.num_leaves))))
-        return int(self.max_depth or 6)
-
     @property
     def min_instances(self) -> int:
         values = [v for v in (self.min_child_weight, self.min_child_samples) if v is not None]
@@ -89,14 +75,19 @@ class BoostedTrees:
             values.append(LEAF_BUDGET_MIN_ROWS)
         return max([1] + [int(math.ceil(v)) for v in values])
 
-    def learner(self, round_number: int) -> RandomForestRegressor:
-        """The MLlib learner of one boosting round (one tree on the residuals)."""
-        subset = "all" if self.colsample_bytree >= 1.0 else repr(float(self.colsample_bytree))
-        return RandomForestRegressor(
-            featuresCol=FEATURES, labelCol=RESIDUAL, predictionCol=STEP, numTrees=1, bootstrap=False,
-            subsamplingRate=float(self.subsample), featureSubsetStrategy=subset, maxDepth=self.depth,
-            minInstancesPerNode=self.min_instances, maxBins=int(self.max_bins), seed=int(self.seed) + round_number,
-        )
+    @property
+    def penalty(self) -> float:
+        if self.reg_lambda is not None:
+            return float(self.reg_lambda)
+        return DEPTH_PENALTY if self.num_leaves is None else 0.0
+
+    def plan(self, features: int, unit: float) -> trees.Plan:
+        """These settings in the form that tree growth uses."""
+        return trees.Plan(
+            rounds=int(self.n_estimators), rate=float(self.learning_rate), depth=self.max_depth, leaves=self.num_leaves,
+            min_rows=self.min_instances, penalty=self.penalty, row_share=float(self.subsample),
+            column_share=float(self.colsample_bytree), seed=int(self.seed), features=features,
+            bins=int(self.max_bins), unit=unit)
 
     def as_dict(self) -> dict:
         return asdict(self)
@@ -105,66 +96,124 @@ class BoostedTrees:
         return replace(self, **changes)
 
 
-# Fixed recipes of the run-value model.
-BASELINE = BoostedTrees(n_estimators=250, learning_rate=0.05, max_depth=None, num_leaves=40)
-SECOND_ATTEMPT = BoostedTrees(n_estimators=350, learning_rate=0.04, max_depth=6, subsample=0.9, colsample_bytree=0.9)
+# Fixed recipes of the run-value model.  Single pitches' run values are mostly
+# noise, so leaves of fewer rows than this would learn the noise.
+LEAF_ROWS = 80
+BASELINE = BoostedTrees(n_estimators=250, learning_rate=0.05, max_depth=None, num_leaves=40, min_child_samples=LEAF_ROWS)
+SECOND_ATTEMPT = BoostedTrees(n_estimators=350, learning_rate=0.04, max_depth=6, min_child_samples=LEAF_ROWS,
+                              subsample=0.9, colsample_bytree=0.9)
 LEAVES_CANDIDATE = BoostedTrees(n_estimators=350, learning_rate=0.045, max_depth=None, num_leaves=48,
-                                min_child_samples=80, subsample=0.9, colsample_bytree=0.9, reg_lambda=0.1)
+                                min_child_samples=LEAF_ROWS, subsample=0.9, colsample_bytree=0.9, reg_lambda=0.1)
 DEPTH_CANDIDATE = BoostedTrees(n_estimators=350, learning_rate=0.045, max_depth=6, min_child_weight=6,
                                subsample=0.9, colsample_bytree=0.9, reg_lambda=1.0)
 SWEEP = [
-    BoostedTrees(n_estimators=400, learning_rate=rate, max_depth=None, num_leaves=leaves)
+    BoostedTrees(n_estimators=400, learning_rate=rate, max_depth=None, num_leaves=leaves, min_child_samples=LEAF_ROWS)
     for leaves, rate in [(24, 0.08), (48, 0.045), (96, 0.025), (128, 0.018)]
 ]
 
 
-def _assemble(trees, weights, num_features: int) -> GBTRegressionModel:
-    """An MLlib boosted-tree model from fitted trees and their weights."""
-    sc = SparkContext._active_spark_context
-    gateway, jvm = sc._gateway, sc._jvm
-    java_trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
-    java_weights = gateway.new_array(jvm.double, len(weights))
-    for i, (tree, weight) in enumerate(zip(trees, weights)):
-        java_trees[i] = tree._java_obj
-        java_weights[i] = float(weight)
-    uid = jvm.org.apache.spark.ml.util.Identifiable.randomUID("gbtr")
-    model = GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        uid, java_trees, java_weights, int(num_features)))
-    return model
+def _summary(rows: DataFrame, features: int, bins: int) -> tuple[list[np.ndarray], int, float, float]:
+    """Cut points of each feature, row count, mean label and the unit for residuals: one row in all."""
+    shares = F.lit([i / bins for i in range(bins + 1)])
+    found = rows.agg(F.count(LABEL), F.avg(LABEL), F.min(LABEL), F.max(LABEL),
+                     *[F.percentile_approx(F.col("x")[i], shares, 10_000) for i in range(features)]).first()
+    count, mean, low, high = found[:4]
+    if not count:
+        raise ValueError("no rows to fit")
+    # A cut at the largest value would leave nothing above it.
+    cuts = [np.unique([v for v in values if math.isfinite(v)])[:-1][:bins - 1] for values in found[4:]]
+    # Whole numbers of this unit add up exactly in a double over all rows.
+    unit = 2.0 ** math.ceil(math.log2(max(high - low, 1e-300) * 8 * count) - 52)
+    return cuts, count, round(mean / unit) * unit, unit
+
+
+def _blocks(rows: DataFrame, cuts: list[np.ndarray], mean: float) -> RDD:
+    """One block of binned rows for each partition that has any."""
+    def pack(batches):
+        parts = [b for b in batches if len(b)]
+        if parts:
+            part = pd.concat(parts)
+            x = np.vstack(part["x"].to_numpy())
+            bins = np.stack([np.searchsorted(c, x[:, i]) for i, c in enumerate(cuts)]).astype(np.uint16)
+            yield pd.DataFrame({
+                "bins": [bins.tobytes()], "ids": [part["id"].to_numpy(np.int64).tobytes()],
+                "residual": [(part[LABEL].to_numpy(np.float64) - mean).tobytes()]})
+
+    features = len(cuts)
+    packed = rows.withColumn("id", F.xxhash64("x", LABEL)).mapInPandas(pack, "bins binary, ids binary, residual binary")
+    return packed.rdd.map(lambda b: (np.frombuffer(b[0], np.uint16).reshape(features, -1),
+                                     np.frombuffer(b[1], np.uint64), np.frombuffer(b[2], np.float64)))
+
+
+def _boost_partitions(blocks: RDD, plan: trees.Plan) -> list[dict]:
+    """All rounds over rows in many partitions: executors sum the histograms, the driver picks the splits."""
+    found, before, rows = [], None, blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    for number in range(plan.rounds):
+        def summed(tree, nodes):
+            return rows.map(lambda b: trees.histograms(b, tree, nodes, plan, number)).treeReduce(np.add)
+
+        tree = trees.grow(summed, plan, number)
+        found.append(tree)
+        if before is not None:
+            before.unpersist()
+        before, rows = rows, rows.map(lambda b, t=tree: trees.take_step(b, t, plan)).persist(StorageLevel.MEMORY_AND_DISK)
+        if (number + 1) % CHECKPOINT_EVERY == 0:
+            rows.checkpoint()
+    before.unpersist()
+    rows.unpersist()
+    return found
 
 
 def fit(train: DataFrame, settings: BoostedTrees) -> GBTRegressionModel:
     """Boost on a frame with ``features`` and ``label`` columns (cache it first)."""
-    if settings.reg_lambda is not None:
-        log.info("reg_lambda=%s has no MLlib counterpart and is not applied", settings.reg_lambda)
-    ensure_rdd_checkpoint_dir(train.sparkSession)
-    data = train.select(FEATURES, LABEL)
-    base = DecisionTreeRegressor(featuresCol=FEATURES, labelCol=LABEL, maxDepth=0).fit(data)
-    current = data.withColumn(CURRENT, F.lit(_root_prediction(base))).persist()
-    previous = None
-    trees, weights = [base], [1.0]
-    rate = float(settings.learning_rate)
-    for m in range(int(settings.n_estimators)):
-        residuals = current.withColumn(RESIDUAL, F.col(LABEL) - F.col(CURRENT))
-        forest = settings.learner(m).fit(residuals)
-        if previous is not None:
-            previous.unpersist()
-        trees.append(forest.trees[0])
-        weights.append(rate)
-        if m + 1 == int(settings.n_estimators):
-            break
-        stepped = forest.transform(current).select(FEATURES, LABEL, (F.col(CURRENT) + F.lit(rate) * F.col(STEP)).alias(CURRENT))
-        if (m + 1) % CHECKPOINT_EVERY == 0:
-            stepped = stepped.checkpoint(eager=True)
-        else:
-            stepped = stepped.persist()
-        previous, current = current, stepped
-    current.unpersist()
-    if previous is not None:
-        previous.unpersist()
-    return _assemble(trees, weights, base.numFeatures)
-
-
-def _root_prediction(tree) -> float:
-    """The prediction of a one-leaf tree (the training mean)."""
-    return float(tree._java_obj.rootNode().prediction())
+    spark = train.sparkSession
+    ensure_rdd_checkpoint_dir(spark)
+    rows = train.select(vector_to_array(FEATURES).alias("x"), LABEL)
+    features = rows.select(F.size("x")).first()
+    if features is None:
+        raise ValueError("no rows to fit")
+    cuts, count, mean, unit = _summary(rows, features[0], settings.max_bins)
+    plan = settings.plan(features[0], unit)
+    blocks = _blocks(rows, cuts, mean)
+    if blocks.getNumPartitions() == 1:
+        found = blocks.map(lambda block: trees.boost_block(block, plan)).first()
+    else:
+        found = _boost_partitions(blocks, plan)
+    return _as_mllib(spark, found, plan, cuts, mean, count)
+
+
+def _as_mllib(spark: SparkSession, found: list[dict], plan: trees.Plan, cuts: list[np.ndarray], mean: float,
+              count: int) -> GBTRegressionModel:
+    """The fitted trees as MLlib's model, handed over in the format in which MLlib stores it."""
+    tables = [pd.DataFrame({"tree": [0], "id": [0], "prediction": [mean], "rows": [float(count)], "gain": [-1.0],
+                            "left": [-1], "right": [-1], "feature": [-1], "threshold": [0.0]})]
+    for number, tree in enumerate(found, 1):
+        inner = [left >= 0 for left in tree["left"]]
+        tables.append(pd.DataFrame({
+            "tree": number, "id": range(len(inner)), "prediction": trees.leaf_values(tree, plan), "rows": tree["rows"],
+            "gain": np.where(inner, tree["gain"], -1.0), "left": tree["left"], "right": tree["right"],
+            "feature": np.where(inner, tree["feature"], -1),
+            "threshold": [float(cuts[f][c]) if i else 0.0 for f, c, i in zip(tree["feature"], tree["cut"], inner)]}))
+    nodes = spark.createDataFrame(pa.Table.from_pandas(pd.concat(tables), preserve_index=False))
+    threshold = F.when(F.col("feature") < 0, F.array().cast("array<double>")).otherwise(F.array("threshold"))
+    split = F.struct(F.col("feature").cast("int").alias("featureIndex"), threshold.alias("leftCategoriesOrThreshold"),
+                     F.lit(-1).alias("numCategories"))
+    node = F.struct(
+        F.col("id").cast("int").alias("id"), "prediction", F.lit(0.0).alias("impurity"),
+        F.array("rows", F.col("rows") * F.col("prediction"), F.lit(0.0)).alias("impurityStats"),
+        F.col("rows").cast("long").alias("rawCount"), "gain", F.col("left").cast("int").alias("leftChild"),
+        F.col("right").cast("int").alias("rightChild"), split.alias("split"))
+
+    def described(kind: str, **more) -> str:
+        return json.dumps({"class": f"org.apache.spark.ml.regression.{kind}", "timestamp": 0, "sparkVersion": spark.version,
+                           "uid": f"boosted_{uuid.uuid4().hex[:12]}", "paramMap": {},
+                           "defaultParamMap": {"impurity": "variance"}, "numFeatures": plan.features, **more})
+
+    folder = fresh_folder(spark, "boosted-trees")
+    weights = [1.0] + [plan.rate] * len(found)
+    nodes.select(F.col("tree").cast("int").alias("treeID"), node.alias("nodeData")).write.parquet(os.path.join(folder, "data"))
+    spark.createDataFrame([(i, described("DecisionTreeRegressionModel"), w) for i, w in enumerate(weights)],
+                          "_1 int, _2 string, _3 double").coalesce(1).write.parquet(os.path.join(folder, "treesMetadata"))
+    spark.createDataFrame([(described("GBTRegressionModel", numTrees=len(weights)),)], "value string") \
+        .coalesce(1).write.text(os.path.join(folder, "metadata"))
+    return GBTRegressionModel.load(folder)

@@ -67,8 +67,7 @@ def prepare(rows: DataFrame, contract: FeatureContract, fit_splits=("train",), i
     encoded = encoder.transform(rows).select(
         *KEY, "season", SPLIT, F.col(contract.target).cast("double").alias(LABEL), FEATURES
     )
-    n = rows.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 2, math.ceil(n / ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
     frame = encoded.repartition(parts).persist()
     frame.count()
     return Prepared(contract, encoder, frame, tuple(fit_splits), key)

@@ -181,11 +181,7 @@ def run_baseline_training_run(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Candidate comparison ----------------------------------------------------------------
 
-RECIPES = {
-    "leaves": BoostedTrees(n_estimators=350, learning_rate=0.045, max_depth=None, num_leaves=48,
-                           min_child_samples=80, subsample=0.9, colsample_bytree=0.9),
-    "depth": BoostedTrees(n_estimators=350, learning_rate=0.045, max_depth=6, subsample=0.9, colsample_bytree=0.9),
-}
+RECIPES = {"leaves": boosting.LEAVES_CANDIDATE, "depth": boosting.DEPTH_CANDIDATE}
 FEATURE_SETS = {"basic": BASIC_WITH_HANDS, "engineered": PRODUCTION}
 CANDIDATE_SCHEMA = ("algorithm string, feature_set string, validation_rmse double, validation_mae double, "
                     "validation_r2 double, test_rmse double, test_mae double, test_r2 double")

@@ -60,15 +60,57 @@ def test_boosted_trees_beat_the_mean_and_reload_exactly(spark, scratch):
     training.check_round_trip(pipeline, path, rows.where("split = 'test'"))
 
 
-def test_leaf_budget_maps_to_a_depth_within_budget():
-    assert boosting.BoostedTrees(num_leaves=40, max_depth=None).depth == 5
-    assert boosting.BoostedTrees(num_leaves=128, max_depth=None).depth == 7
+def test_settings_name_the_usual_defaults():
     assert boosting.BoostedTrees(min_child_weight=6.2).min_instances == 7
     assert boosting.BoostedTrees(num_leaves=40, max_depth=None).min_instances == 20
     assert boosting.BoostedTrees(num_leaves=48, max_depth=None, min_child_samples=80).min_instances == 80
-    learner = boosting.BoostedTrees(subsample=0.9, colsample_bytree=0.8, seed=42).learner(3)
-    assert learner.getNumTrees() == 1 and not learner.getBootstrap() and learner.getSeed() == 45
-    assert learner.getFeatureSubsetStrategy() == "0.8" and learner.getSubsamplingRate() == pytest.approx(0.9)
+    assert boosting.BoostedTrees().penalty == 1.0
+    assert boosting.BoostedTrees(num_leaves=40, max_depth=None).penalty == 0.0
+
+
+def _saved(model, folder):
+    model.save(os.path.join(folder, "trees"))
+    return os.path.join(folder, "trees", "data")
+
+
+def _nodes(model):
+    return model.toDebugString.split("\n", 1)[1]
+
+
+@pytest.mark.parametrize("shape", [{"max_depth": 3}, {"max_depth": None, "num_leaves": 7}])
+def test_trees_do_not_depend_on_how_rows_are_spread(spark, shape):
+    train = training.prepare(planted(spark, n=500), CONTRACT).rows("train")
+    settings = boosting.BoostedTrees(n_estimators=3, learning_rate=0.3, subsample=0.8, colsample_bytree=0.7, **shape)
+    assert _nodes(boosting.fit(train, settings)) == _nodes(boosting.fit(train.repartition(3), settings))
+
+
+def test_leaf_budget_and_smallest_leaf_hold(spark, scratch):
+    train = training.prepare(planted(spark, n=500), CONTRACT).rows("train")
+    model = boosting.fit(train, boosting.BoostedTrees(n_estimators=4, max_depth=None, num_leaves=6, min_child_samples=25))
+    found, _ = explain.read_trees(spark, model)
+    assert [len(t.values) for t in found] == [1, 6, 6, 6, 6]
+    rows = spark.read.parquet(_saved(model, scratch)).selectExpr("treeID", "nodeData.rawCount as n", "nodeData.leftChild as l")
+    assert rows.where("l < 0").agg(F.min("n")).first()[0] >= 25
+
+
+def test_first_split_is_the_best_of_all_cuts():
+    """One tree of two leaves against a search through every feature and cut."""
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 6, (3, 200)).astype(np.uint16)
+    residual = rng.integers(-50, 50, 200) + 30.0 * (bins[1] > 3)
+    plan = boosting.BoostedTrees(n_estimators=1, max_depth=1, min_child_samples=10, reg_lambda=2.0, max_bins=6).plan(3, 1.0)
+    tree = boosting.trees.boost_block((bins, np.arange(200, dtype=np.uint64), residual), plan)[0]
+
+    def gain(feature, cut):
+        low = bins[feature] <= cut
+        if min(low.sum(), (~low).sum()) < 10:
+            return -np.inf
+        return sum(residual[side].sum() ** 2 / (side.sum() + 2.0) for side in (low, ~low))
+
+    best = max(itertools.product(range(3), range(6)), key=lambda fc: gain(*fc))
+    assert (tree["feature"][0], tree["cut"][0]) == best
+    low = bins[best[0]] <= best[1]
+    assert boosting.trees.leaf_values(tree, plan)[1] == pytest.approx(residual[low].sum() / (low.sum() + 2.0))
 
 
 def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark):
