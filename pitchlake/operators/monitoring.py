@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.metrics import both_present, regression_aggs
-from pitchlake.session import fresh_folder
+from pitchlake.operators.ranks import running_totals
 
 NUMERIC_MONITORED = [
     "release_speed", "spin_rate", "spin_direction", "pfx_x_hnorm", "pfx_z", "release_x_hnorm",
@@ -176,74 +176,18 @@ def _paired_counts(counts: DataFrame, group: list[str], value: str) -> DataFrame
     )
 
 
-# Largest number of distinct values of one day pair that one task sorts; above
-# it the pair's values are split into contiguous ranges over many tasks.
-MAX_VALUES_PER_TASK = 2_000_000
-
-
-def ks_drift(values: DataFrame, group: list[str], max_values_per_task: int | None = None) -> DataFrame:
+def ks_drift(values: DataFrame, group: list[str]) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic of ``num`` between consecutive days per group.
 
     Values are counted per day first, so each day pair is evaluated once per
-    distinct value.  The size of the largest day pair is measured: pairs that
-    fit one task get running sums from one window; larger inputs take the
-    range-partitioned route of :func:`_ks_by_ranges`.
+    distinct value, from running totals in value order.
     """
     keys = ["window_start", *group]
     counts = values.groupBy(*keys, "num").agg(F.count(F.lit(1)).alias("cnt"))
-    paired = _paired_counts(counts, group, "num")
-    limit = MAX_VALUES_PER_TASK if max_values_per_task is None else max_values_per_task
-    largest = paired.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest > limit:
-        return _ks_by_ranges(paired, keys)
-    part = Window.partitionBy(*keys)
-    run = part.orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cdf = paired.select(
-        *keys,
-        (F.sum("c_cur").over(run) / F.sum("c_cur").over(part)).alias("f_cur"),
-        (F.sum("c_prev").over(run) / F.sum("c_prev").over(part)).alias("f_prev"),
-        F.sum("c_cur").over(part).alias("n_cur"), F.sum("c_prev").over(part).alias("n_prev"),
-    ).where((F.col("n_cur") > 0) & (F.col("n_prev") > 0))
-    return cdf.groupBy(*keys).agg(F.max(F.abs(F.col("f_cur") - F.col("f_prev"))).alias("ks_statistic"))
-
-
-def _ks_by_ranges(paired: DataFrame, keys: list[str]) -> DataFrame:
-    """KS statistics with each day pair's values split into contiguous value ranges.
-
-    Running sums are taken inside each range and shifted by the totals of the
-    ranges before it (a small table: groups x partitions), which gives both
-    empirical distribution functions at every distinct value without
-    gathering a whole day pair into one task.
-    """
-    spark = paired.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The chunk numbers are written once with the counts, so every later use
-    # sees the same value ranges.
-    folder = fresh_folder(spark, "ks-value-counts")
-    (paired.repartitionByRange(parts, *keys, "num").withColumn("_chunk", F.spark_partition_id())
-     .write.mode("overwrite").parquet(folder))
-    ranged = spark.read.parquet(folder)
-    chunk = Window.partitionBy(*keys, "_chunk").orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.select(*keys, "_chunk", F.sum("c_cur").over(chunk).alias("run_cur"),
-                          F.sum("c_prev").over(chunk).alias("run_prev"))
-    totals = ranged.groupBy(*keys, "_chunk").agg(F.sum("c_cur").alias("t_cur"), F.sum("c_prev").alias("t_prev"))
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = totals.select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys], F.col("_chunk").alias("_o_chunk"),
-        F.coalesce(F.sum("t_cur").over(before), F.lit(0)).alias("off_cur"),
-        F.coalesce(F.sum("t_prev").over(before), F.lit(0)).alias("off_prev"),
-        F.sum("t_cur").over(whole).alias("n_cur"), F.sum("t_prev").over(whole).alias("n_prev"),
-    ).where((F.col("n_cur") > 0) & (F.col("n_prev") > 0))
-    cond = local["_chunk"] == offsets["_o_chunk"]
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(offsets[f"_o_{k}"])
-    cdf = local.join(offsets, cond, "inner").select(
-        *keys,
-        ((F.col("run_cur") + F.col("off_cur")) / F.col("n_cur")).alias("f_cur"),
-        ((F.col("run_prev") + F.col("off_prev")) / F.col("n_prev")).alias("f_prev"),
-    )
-    return cdf.groupBy(*keys).agg(F.max(F.abs(F.col("f_cur") - F.col("f_prev"))).alias("ks_statistic"))
+    run = running_totals(_paired_counts(counts, group, "num"), keys, "num", ["c_cur", "c_prev"])
+    run = run.where((F.col("all_c_cur") > 0) & (F.col("all_c_prev") > 0))
+    apart = F.abs(F.col("run_c_cur") / F.col("all_c_cur") - F.col("run_c_prev") / F.col("all_c_prev"))
+    return run.groupBy(*keys).agg(F.max(apart).alias("ks_statistic"))
 
 
 def numeric_drift(log: DataFrame, numeric=NUMERIC_MONITORED) -> DataFrame:

@@ -229,3 +229,11 @@ def run_validate_scoring_inputs(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_model_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.model_version_comparison(_log(spark, tables_dir))
+
+
+def run_calibration_by_pitch_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calibration.calibration_by_pitch_type(_log(spark, tables_dir))
+
+
+def run_pitcher_season_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.pitcher_season_trend(_log(spark, tables_dir))

@@ -38,6 +38,35 @@ def test_approximate_bins_keep_every_row(spark):
     assert len(approx) == len(exact)
 
 
+def test_each_pitch_type_has_bins_of_its_own(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [("4", "FF", float(v), 1.0) for v in [1, 1, 1, 1, 2, 2, 3, 9]] + [("4", None, 5.0, 2.0), ("4", "FF ", 7.0, 3.0)]
+    rows += [("4", "FF", nan, 1.0), ("4", "FF", 1.0, inf), ("4", "SI", None, 1.0)]
+    log = spark.createDataFrame(rows, "model_version string, pitch_type string, predicted_run_value double, "
+                                      "actual_run_value double")
+    out = {tuple(r)[1:3]: tuple(r)[3:] for r in calibration.calibration_by_pitch_type(log).collect()}
+    assert out == {("FF", 0): (1.0, 1.0, 4), ("FF", 1): (2.0, 1.0, 2), ("FF", 2): (6.0, 1.0, 2),
+                   (None, 0): (5.0, 2.0, 1), ("FF ", 0): (7.0, 3.0, 1)}
+
+
+def test_season_trend_counts_each_pitch_once(spark):
+    log = spark.sql("""
+        select * from values
+          (7, 'Ann', date'2025-04-30', '4', 1L, 0, 1, timestamp'2025-05-01 00:00:00', 0.5, 0.1),
+          (7, 'Ann', date'2025-04-30', '4', 1L, 0, 1, timestamp'2025-05-02 00:00:00', 0.1, null),
+          (7, 'Ann', date'2025-04-30', '4', 1L, 0, 1, timestamp'2025-05-02 00:00:00', 0.3, null),
+          (7, 'Ann', date'2025-04-02', '4', 1L, 0, 2, timestamp'2025-05-01 00:00:00', 0.1, 0.2),
+          (7, 'Ann', date'2025-05-01', '4', 2L, 0, 1, timestamp'2025-05-01 00:00:00', 0.4, null)
+        as t(pitcher_id, pitcher_name, game_date, model_version, game_pk, at_bat_index, pitch_number, scored_at,
+             predicted_run_value, actual_run_value)""").selectExpr(
+        "* except (predicted_run_value, actual_run_value)", "double(predicted_run_value) as predicted_run_value",
+        "double(actual_run_value) as actual_run_value")
+    out = {str(r["month"]): (r["pitches"], r["mean_predicted"], r["mean_actual"])
+           for r in reports.pitcher_season_trend(log.unionByName(log)).collect()}
+    assert out["2025-04-01"] == (2, pytest.approx(0.2), 0.2)
+    assert out["2025-05-01"] == (1, 0.4, None)
+
+
 def _keys(spark, n, dup_every=0):
     rows = [(1 + i // 200, (i % 200) // 4, 1 + i % 4) for i in range(n)]
     if dup_every:

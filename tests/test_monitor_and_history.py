@@ -104,13 +104,34 @@ def test_history_upsert_is_idempotent_and_order_free(spark, scratch):
     assert current.where("game_pk = 7001").agg(F.min("predicted_run_value")).first()[0] == 0.5
 
 
-def test_range_split_drift_equals_single_window_drift(spark):
+def test_drift_equals_the_largest_gap_of_the_two_distributions(spark):
     log = make_log(spark, days=4, per_day=60, shift_day=3)
-    values = monitoring._numeric_values(log)
-    group = ["model_version", "column_name"]
-    whole = monitoring.ks_drift(values, group)
-    split = monitoring.ks_drift(values, group, max_values_per_task=0)
-    assert close_enough(spark_rows(split)[0], spark_rows(whole)[0], places=9)
+    got = {(r["window"]["start"].day, r["model_version"]): r["ks_statistic"]
+           for r in monitoring.numeric_drift(log).where("column_name = 'release_speed'").collect()}
+    speeds = {}
+    for r in log.selectExpr("day(scored_at) as day", "model_version as v", "release_speed as x").collect():
+        speeds.setdefault((r["day"], r["v"]), []).append(r["x"])
+
+    def gap(a, b):
+        return max(abs(sum(x <= at for x in a) / len(a) - sum(x <= at for x in b) / len(b)) for at in a + b)
+
+    expected = {(d, v): gap(x, speeds[d - 1, v]) for (d, v), x in speeds.items() if (d - 1, v) in speeds}
+    assert got == pytest.approx(expected)
+
+
+def test_drift_report_reads_the_stored_table(spark, scratch):
+    log = make_log(spark, days=3)
+    folder = os.path.join(scratch, "landed")
+    log.write.parquet(folder)
+    where = monitor.MonitorTables(os.path.join(scratch, "metrics"))
+    assert monitor.drift_report(spark, where).count() == 0
+    stream = spark.readStream.schema(log.schema).parquet(folder)
+    monitor.refresh_monitor_metrics(spark, stream, spark.read.parquet(folder), where, as_of=DAY0)
+    report = monitor.drift_report(spark, where).collect()
+    assert len(report) == monitoring.summary_drift(monitoring.column_profile(log)).count() > 0
+    ks = monitoring.numeric_drift(log).where("column_name = 'vaa'").count()
+    assert sum(r["column_name"] == "vaa" and r["ks_statistic"] is not None for r in report) == ks
+    assert all(r["ks_statistic"] is None or r["tv_distance"] is None for r in report)
 
 
 def test_version_comparison_uses_current_predictions_on_shared_pitches(spark):
