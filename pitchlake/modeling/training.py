@@ -13,10 +13,11 @@ import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -106,12 +107,21 @@ def fit_model(prepared: Prepared, settings: BoostedTrees, fit_splits=("train",))
     return model
 
 
+def run_parallel(spark: SparkSession, jobs: list, parallelism: int) -> list:
+    """Results of zero-argument callables, up to ``parallelism`` at once.
+
+    Each gets its own copy of the session's thread properties: Spark writes the
+    running query's number there, so threads must not share one.
+    """
+    own = [inheritable_thread_target(spark)(lambda job=job: job()) for job in jobs]
+    with ThreadPoolExecutor(max_workers=max(1, min(int(parallelism), len(jobs)))) as pool:
+        return [done.result() for done in [pool.submit(job) for job in own]]
+
+
 def fit_models(prepared: Prepared, settings: list[BoostedTrees], fit_splits=("train",),
                parallelism: int = 4) -> list[GBTRegressionModel]:
     """Fit several settings on the same rows, up to ``parallelism`` at once."""
-    run = inheritable_thread_target(prepared.frame.sparkSession)(lambda s: fit_model(prepared, s, fit_splits))
-    with ThreadPoolExecutor(max_workers=max(1, min(int(parallelism), len(settings)))) as pool:
-        return list(pool.map(run, settings))
+    return run_parallel(prepared.frame.sparkSession, [partial(fit_model, prepared, s, fit_splits) for s in settings], parallelism)
 
 
 def fit_and_score(prepared: Prepared, settings: list[BoostedTrees], fit_splits=("train",),

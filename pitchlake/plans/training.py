@@ -11,14 +11,12 @@ import hashlib
 import json
 import logging
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from pitchlake import store
 from pitchlake.modeling import boosting, explain, training, tuning
@@ -59,9 +57,7 @@ def _require_rows(prepared: training.Prepared, *splits_: str) -> dict[str, int]:
 
 def _run_parallel(spark: SparkSession, jobs, parallelism: int = PARALLEL_FITS):
     """Run zero-argument callables concurrently (each submits its own Spark jobs)."""
-    run = inheritable_thread_target(spark)(lambda f: f())
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
-        return list(pool.map(run, jobs))
+    return training.run_parallel(spark, jobs, parallelism)
 
 
 # Encoding -----------------------------------------------------------------------
