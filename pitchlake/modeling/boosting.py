@@ -182,19 +182,36 @@ def fit(train: DataFrame, settings: BoostedTrees) -> GBTRegressionModel:
     return _as_mllib(spark, found, plan, cuts, mean, count)
 
 
+class BoostedModel(GBTRegressionModel):
+    """MLlib's model, whose trees get their Python objects only when asked for.
+
+    Reading a model otherwise makes them all, which takes longer than the fit.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+def read_model(spark: SparkSession, folder: str) -> BoostedModel:
+    return BoostedModel(spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel.load(folder))
+
+
 def _as_mllib(spark: SparkSession, found: list[dict], plan: trees.Plan, cuts: list[np.ndarray], mean: float,
-              count: int) -> GBTRegressionModel:
+              count: int) -> BoostedModel:
     """The fitted trees as MLlib's model, handed over in the format in which MLlib stores it."""
-    tables = [pd.DataFrame({"tree": [0], "id": [0], "prediction": [mean], "rows": [float(count)], "gain": [-1.0],
-                            "left": [-1], "right": [-1], "feature": [-1], "threshold": [0.0]})]
-    for number, tree in enumerate(found, 1):
-        inner = [left >= 0 for left in tree["left"]]
-        tables.append(pd.DataFrame({
-            "tree": number, "id": range(len(inner)), "prediction": trees.leaf_values(tree, plan), "rows": tree["rows"],
-            "gain": np.where(inner, tree["gain"], -1.0), "left": tree["left"], "right": tree["right"],
-            "feature": np.where(inner, tree["feature"], -1),
-            "threshold": [float(cuts[f][c]) if i else 0.0 for f, c, i in zip(tree["feature"], tree["cut"], inner)]}))
-    nodes = spark.createDataFrame(pa.Table.from_pandas(pd.concat(tables), preserve_index=False))
+    every = [trees.new_tree(float(count)), *found]
+    nodes = {name: np.concatenate([tree[name] for tree in every]) for name in every[0]}
+    inner = nodes["left"] >= 0
+    predictions = trees.leaf_values(nodes, plan)
+    predictions[0] = mean
+    table = pd.DataFrame({
+        "tree": np.repeat(np.arange(len(every)), [len(tree["left"]) for tree in every]),
+        "id": np.concatenate([np.arange(len(tree["left"])) for tree in every]),
+        "prediction": predictions, "rows": nodes["rows"], "gain": np.where(inner, nodes["gain"], -1.0),
+        "left": nodes["left"], "right": nodes["right"], "feature": np.where(inner, nodes["feature"], -1),
+        "threshold": [float(cuts[f][c]) if i else 0.0 for f, c, i in zip(nodes["feature"], nodes["cut"], inner)]})
+    nodes = spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
     threshold = F.when(F.col("feature") < 0, F.array().cast("array<double>")).otherwise(F.array("threshold"))
     split = F.struct(F.col("feature").cast("int").alias("featureIndex"), threshold.alias("leftCategoriesOrThreshold"),
                      F.lit(-1).alias("numCategories"))
@@ -204,8 +221,10 @@ def _as_mllib(spark: SparkSession, found: list[dict], plan: trees.Plan, cuts: li
         F.col("rows").cast("long").alias("rawCount"), "gain", F.col("left").cast("int").alias("leftChild"),
         F.col("right").cast("int").alias("rightChild"), split.alias("split"))
 
+    version = spark.version
+
     def described(kind: str, **more) -> str:
-        return json.dumps({"class": f"org.apache.spark.ml.regression.{kind}", "timestamp": 0, "sparkVersion": spark.version,
+        return json.dumps({"class": f"org.apache.spark.ml.regression.{kind}", "timestamp": 0, "sparkVersion": version,
                            "uid": f"boosted_{uuid.uuid4().hex[:12]}", "paramMap": {},
                            "defaultParamMap": {"impurity": "variance"}, "numFeatures": plan.features, **more})
 
@@ -216,4 +235,4 @@ def _as_mllib(spark: SparkSession, found: list[dict], plan: trees.Plan, cuts: li
                           "_1 int, _2 string, _3 double").coalesce(1).write.parquet(os.path.join(folder, "treesMetadata"))
     spark.createDataFrame([(described("GBTRegressionModel", numTrees=len(weights)),)], "value string") \
         .coalesce(1).write.text(os.path.join(folder, "metadata"))
-    return GBTRegressionModel.load(folder)
+    return read_model(spark, folder)

@@ -100,7 +100,7 @@ def fit_model(prepared: Prepared, settings: BoostedTrees, fit_splits=("train",))
     folder = os.path.join(work_root(spark), "artifacts", "fit-" + hashlib.sha1(identity.encode()).hexdigest()[:20])
     marker = os.path.join(folder, MODEL_MARKER)
     if store.exists(marker):
-        return GBTRegressionModel.load(os.path.join(folder, "model"))
+        return boosting.read_model(spark, os.path.join(folder, "model"))
     model = boosting.fit(prepared.rows(*fit_splits), settings)
     model.write().overwrite().save(os.path.join(folder, "model"))
     store.write_text(marker, identity)
