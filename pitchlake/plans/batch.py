@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators import calibration, cohort, events, monitoring, registry, reports, splits
-from pitchlake.session import read_table, run_timestamp
+from pitchlake.session import read_table, run_timestamp, write_and_reread
 from pitchlake.sources import feeds
 
 PREDICTION_LOG = "prediction_log"
@@ -51,7 +51,8 @@ def run_pending_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_quarantine_bad_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.quarantine_reasons(read_table(spark, tables_dir, "game_feeds"))
+    """Rejected file versions, in a table of their own apart from bronze."""
+    return write_and_reread(feeds.quarantine_reasons(read_table(spark, tables_dir, "game_feeds")), "quarantined-feeds")
 
 
 def run_latest_feed_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:

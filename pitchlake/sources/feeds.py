@@ -12,6 +12,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake.operators.ranks import running_totals
+from pitchlake.session import write_and_reread
+
 BRONZE_COLUMNS = [
     "file_path", "data", "file_name", "file_size",
     "file_modification_time", "file_batch_time", "last_update_time",
@@ -45,23 +48,26 @@ def game_pk_of(doc: Column) -> Column:
     return F.when(is_int | is_digits, F.try_variant_get(raw, "$", "bigint"))
 
 
-def _one_per_path(records: DataFrame, order, partitions: int | None) -> DataFrame:
-    # row_number() = 1 lets Spark cut repeated versions with a per-partition
-    # group limit before the shuffle.
-    if partitions:
-        records = records.repartition(int(partitions), "file_path")
+def _one_per_path(records: DataFrame, order) -> DataFrame:
+    """The first version of each path.  Only files with several versions are moved to be compared."""
+    # Stored, so that Spark knows how few they are when it plans the joins.
+    repeated = write_and_reread(
+        records.groupBy(F.col("file_path").alias("_path")).agg(F.count("*").alias("n")).where("n > 1").select("_path"),
+        "repeated-paths")
+    same = F.col("file_path").eqNullSafe(F.col("_path"))
     w = Window.partitionBy("file_path").orderBy(*order)
-    return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    versions = records.join(repeated, same, "left_semi").withColumn("_rn", F.row_number().over(w))
+    return records.join(repeated, same, "left_anti").unionByName(versions.where(F.col("_rn") == 1).drop("_rn"))
 
 
-def earliest_version_per_path(records: DataFrame, partitions: int | None = None) -> DataFrame:
+def earliest_version_per_path(records: DataFrame) -> DataFrame:
     """Keep one version of each file path: the earliest landed."""
-    return _one_per_path(records, [F.col("file_modification_time").asc()], partitions)
+    return _one_per_path(records, [F.col("file_modification_time").asc()])
 
 
-def latest_version_per_path(records: DataFrame, partitions: int | None = None) -> DataFrame:
+def latest_version_per_path(records: DataFrame) -> DataFrame:
     """Keep the latest version of each path (ties: the larger file)."""
-    return _one_per_path(records, [F.col("file_modification_time").desc(), F.col("file_size").desc()], partitions)
+    return _one_per_path(records, [F.col("file_modification_time").desc(), F.col("file_size").desc()])
 
 
 def to_bronze_rows(records: DataFrame, batch_time: datetime) -> DataFrame:
@@ -135,9 +141,9 @@ def schedule_games(docs: DataFrame, seasons=None, max_games: int = 0) -> DataFra
     """Scheduled game ids per season in document order, optionally the first N per season."""
     if seasons is not None:
         docs = docs.where(F.col("season").isin(list(seasons)))
-    entries = schedule_entries(docs)
-    w = Window.partitionBy("season").orderBy("fetched_at", "fetch_id", "date_pos", "game_pos")
-    numbered = entries.withColumn("entry_order", F.row_number().over(w))
+    entries = schedule_entries(docs).select(
+        "season", "game_pk", F.struct("fetched_at", "fetch_id", "date_pos", "game_pos").alias("place"), F.lit(1).alias("entry"))
+    numbered = running_totals(entries, ["season"], "place", ["entry"]).withColumnRenamed("run_entry", "entry_order")
     if max_games and max_games > 0:
         numbered = numbered.where(F.col("entry_order") <= F.lit(int(max_games)))
     return numbered.select(

@@ -41,6 +41,16 @@ def test_release_load_replaces_or_refuses(spark, small_tables, scratch):
     assert spark.read.parquet(path).count() == export.count()
 
 
+def test_csv_export_loads_as_silver(spark, small_tables, scratch):
+    export = read_table(spark, small_tables, "release_pitches")
+    csv = os.path.join(scratch, "export.csv")
+    export.write.option("header", True).csv(csv)
+    silver = ingest.release_csv_to_silver(release.load_release_csv(spark, csv), os.path.join(scratch, "silver"))
+    numbers = ["game_pk", "season", "release_speed", "pitch_rv"]
+    sums = [silver_or_export.agg(*[F.round(F.sum(c), 6) for c in numbers], F.count("*")).first() for silver_or_export in (silver, export)]
+    assert silver.columns == export.columns and [float(x) for x in sums[0]] == [float(x) for x in sums[1]]
+
+
 def test_alias_resolution_prefers_latest_then_larger_version(spark):
     rows = [("7", "m", ["champion"], "2025-01-01 00:00:00", ["a"], "t"),
             ("10", "m", ["champion", "x"], "2025-01-01 00:00:00", ["a", "b"], "t"),

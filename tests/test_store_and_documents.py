@@ -15,7 +15,7 @@ from pitchlake.operators import history
 from pitchlake.operators.reports import pitch_type_summary
 from pitchlake.plans import monitor, training
 from pitchlake.session import read_table
-from pitchlake.sources.feeds import parse_body
+from pitchlake.sources.feeds import earliest_version_per_path, latest_version_per_path, parse_body, schedule_games
 
 
 @pytest.fixture()
@@ -54,6 +54,28 @@ def test_only_one_complete_value_is_a_document(spark):
     assert {r["i"]: r["v"] for r in good.collect()} == {0: '{"gamePk":1}', 8: "[1]"}
 
 
+def test_one_version_of_each_path(spark):
+    rows = [("a", 1, 5), ("b", 3, 5), ("b", 2, 6), ("b", 3, 7), ("c", 1, 1), ("c", 1, 1), (None, 4, 1), (None, 5, 1)]
+    files = spark.createDataFrame(rows, "file_path string, at int, file_size long").withColumn(
+        "file_modification_time", F.timestamp_seconds("at"))
+    for choose, b, none in ((earliest_version_per_path, (2, 6), (4, 1)), (latest_version_per_path, (3, 7), (5, 1))):
+        found = choose(files)
+        assert found.columns == files.columns and found.count() == 4
+        assert {r[0]: (r[1], r[2]) for r in found.collect()} == {"a": (1, 5), "b": b, "c": (1, 1), None: none}
+
+
+def test_schedule_is_numbered_in_document_order(spark):
+    def body(*dates):
+        return '{"dates": [%s]}' % ", ".join('{"games": [%s]}' % ", ".join('{"gamePk": %s}' % g for g in games) for games in dates)
+
+    rows = [(2024, 2, "x", body([7, 7], [0, 5])), (2024, 1, "y", body([3])), (2024, 1, "b", body([9, '"8"'], ["null"])),
+            (2025, 1, "a", body([1])), (2025, 1, "a", body([1])), (2025, 5, "a", "{"), (None, 1, "a", body([2]))]
+    docs = spark.createDataFrame(rows, "season int, at int, fetch_id string, body string").withColumn("fetched_at", F.timestamp_seconds("at"))
+    found = sorted(((r[0] or 0, r[1], r[2]) for r in schedule_games(docs).collect()))
+    assert found == [(0, 1, 2), (2024, 1, 9), (2024, 2, 8), (2024, 3, 3), (2024, 4, 7), (2024, 5, 7), (2024, 6, 5), (2025, 1, 1), (2025, 2, 1)]
+    assert schedule_games(docs, [2024], 2).count() == 2
+
+
 def test_mean_is_rounded_once(spark):
     values = [Decimal("0.010")] * 951 + [Decimal("0.011")] * 50
     rows = spark.createDataFrame([(2024, "FF", v) for v in values], "season int, pitch_type string, pitch_rv decimal(4,3)")
