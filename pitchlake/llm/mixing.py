@@ -3,10 +3,10 @@
 Each source gets a budget of words.  Whole passes over a source cover as much of
 its budget as they can; the rest is a choice of documents whose sizes add up to
 it.  Sources are counted by exact document size first, so this choice is made on
-counts: from the longest down, every size gives its share until no more than four times
-the longest document is missing, and a bounded knapsack over the documents left
-closes that gap.  Which documents of a size are
-taken depends on a seed and their ids only.
+counts: from the longest down, every size gives the same share of its documents,
+and a bounded knapsack then swaps a few short documents to close the small gap
+that is left.  Which documents of a size are taken depends on a seed and their
+ids only.
 """
 
 from __future__ import annotations
@@ -44,31 +44,41 @@ def budgets(sizes: Mapping[str, int], weights: Mapping[str, float], most: int =
 def fit_budget(lengths: list[int], counts: list[int], budget: int) -> list[int]:
     """How many documents of each length to take so that their lengths add up to ``budget``, or nearly.
 
-    ``lengths`` are positive and ascending.  Memory depends on the longest document only.
+    ``lengths`` are positive and ascending.  Short and long documents are taken in
+    equal shares.  Memory depends on the longest document only.
     """
     total = sum(n * c for n, c in zip(lengths, counts))
     if budget >= total:
         return list(counts)
-    taken, due, gap = [0] * len(lengths), 0.0, budget
+    # What one size cannot give in whole documents is shared by all shorter ones.
+    taken, due, gap, below = [0] * len(lengths), 0.5, budget, total
     for i in reversed(range(len(lengths))):
-        if gap <= 4 * lengths[-1]:
-            break
-        due += budget / total * counts[i] * lengths[i]
-        taken[i] = min(counts[i], int(due // lengths[i]))
-        due -= taken[i] * lengths[i]
+        due += gap / below * counts[i]
+        below -= counts[i] * lengths[i]
+        least = max(0, -((below - gap) // lengths[i]))
+        taken[i] = min(max(int(due), least), counts[i], gap // lengths[i])
+        due = min(max(due - taken[i], 0.0), 1.0)
         gap -= taken[i] * lengths[i]
-    # Bits of ``sums`` are the reachable sums; ``steps`` keeps which of them each bundle of documents added.
-    sums, window, steps = 1, (1 << gap + 1) - 1, []
-    for i in reversed(range(len(lengths))):
-        left, bundle = min(counts[i] - taken[i], gap // lengths[i]), 1
-        while left > 0 and not sums >> gap & 1:
-            n = min(bundle, left)
-            added = sums << n * lengths[i] & window & ~sums
-            if added:
-                steps.append((i, n, added))
-                sums |= added
-            left, bundle = left - n, bundle * 2
-    at = sums.bit_length() - 1
+        if not below:
+            break
+    # Bits of ``sums`` are the reachable sums, from ``reach`` words less than now up to the budget and as far beyond it;
+    # ``steps`` keeps which of them each bundle of documents added.  Single documents of all sizes are tried first.
+    reach = 4 * lengths[-1]
+    goal = reach + gap
+    sums, window, steps, bundle = 1 << reach, (1 << goal + reach + 1) - 1, [], 1
+    while bundle <= max(counts) and not sums >> goal & 1:
+        for i, n in enumerate(lengths):
+            for free, sign in ((counts[i] - taken[i], 1), (taken[i], -1)):
+                size = min(bundle, free - bundle + 1)
+                if size <= 0 or sums >> goal & 1:
+                    continue
+                moved = size * n * sign
+                added = (sums << moved if sign > 0 else sums >> -moved) & window & ~sums
+                if added:
+                    steps.append((i, size * sign, added))
+                    sums |= added
+        bundle *= 2
+    at = (sums & (1 << goal + 1) - 1).bit_length() - 1
     for i, n, added in reversed(steps):
         if added >> at & 1:
             taken[i] += n

@@ -128,6 +128,30 @@ def test_budget_is_met_exactly_where_sizes_allow():
         assert all(0 <= t <= c for t, c in zip(taken, counts)) and sum(n * t for n, t in zip(lengths, taken)) == budget
 
 
+def test_short_documents_keep_their_share_beside_a_huge_one():
+    lengths, counts = [*range(3, 900, 2), 20_020], [1] * 449 + [1]
+    for budget in (30_000, 100_000, 180_000):
+        taken = mixing.fit_budget(lengths, counts, budget)
+        assert sum(n * t for n, t in zip(lengths, taken)) == budget
+        share = (budget - 20_020 * taken[-1]) / sum(lengths[:-1])
+        for at in range(0, 440, 40):
+            assert abs(sum(taken[at:at + 40]) - 40 * share) <= 5
+
+
+def test_nearest_sum_below_the_budget_is_found():
+    for seed in range(60):
+        r = random.Random(seed)
+        lengths = sorted(r.sample(range(1, 60), 5))
+        counts = [r.randint(1, 3) for _ in lengths]
+        sums = {0}
+        for n, c in zip(lengths, counts):
+            sums = {s + n * k for s in sums for k in range(c + 1)}
+        budget = r.randint(0, max(sums))
+        taken = mixing.fit_budget(lengths, counts, budget)
+        assert all(0 <= t <= c for t, c in zip(taken, counts))
+        assert sum(n * t for n, t in zip(lengths, taken)) == max(s for s in sums if s <= budget)
+
+
 def test_mix_is_repeatable_and_capped(docs, none):
     first, again = (sorted(map(str, mixing.mix(d).collect())) for d in (docs, docs.repartition(5)))
     assert first == again and len(first) == docs.count()
