@@ -4,7 +4,8 @@ Spaced seeds: a seed hashes five words of a nine- or ten-word window and ignores
 the others, so a changed word in an ignored place does not hide the window.  The
 two masks used here find every 15-word passage in which up to three words were
 replaced.  Documents and test items that share a seed are then compared word by
-word along that alignment, and only long, mostly equal stretches are reported.
+word along that alignment, and only long, mostly equal stretches are reported: the
+best-scoring one, 15 words of an item in a row, or the whole item.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ MASKS = ((0, 2, 3, 6, 8), (0, 1, 2, 7, 9))
 #: Shortest stretch reported, in words, and the least share of equal words in it.
 MIN_WORDS = 12
 MIN_EQUAL = 0.8
+#: Words of a test item in a row that count as a leak by their equal words alone, wherever the others stand.
+PASSAGE = 15
 #: What a differing word costs, in equal words, when the best stretch of an alignment is sought.
 PENALTY = 2
 #: Words of test items whose seeds are sent to the executors at a time (about 100 MB); larger sets go in several blocks.
@@ -46,24 +49,45 @@ def _blocks(items: DataFrame) -> list[DataFrame]:
 
 
 def _longest_overlap(doc: Column, item: Column, shift: Column) -> Column:
-    """Words and equal words of the best stretch when item word k lies on document word k + shift."""
-    equal = F.transform(item, lambda w, k: F.coalesce(F.get(doc, k + shift) == w, F.lit(False)))
-    zero = F.struct(*[F.lit(0).alias(c) for c in ("score", "words", "same", "best", "best_words", "best_same")])
-
-    def step(at: Column, same: Column) -> Column:
-        going = at["score"] > 0
+    """Words and equal words of the longest leaked stretch when item word k lies on document word k + shift; null if none."""
+    def same_at(k: Column, word: Column) -> Column:
+        return F.coalesce(F.get(doc, k + shift) == word, F.lit(False))
+
+    # Each word with the one that leaves the passage when it enters.
+    equal = F.transform(item, lambda w, k: F.struct(
+        same_at(k, w).alias("same"), same_at(k - PASSAGE, F.get(item, k - PASSAGE)).alias("left")))
+    zero = F.struct(*[F.lit(0).alias(c) for c in (
+        "score", "words", "same", "best", "best_words", "best_same", "all_same", "passage", "best_passage")])
+
+    def step(at: Column, word: Column) -> Column:
+        same, going = word["same"], at["score"] > 0
         score = F.greatest(F.lit(0), at["score"] + F.when(same, 1).otherwise(-PENALTY))
         words = F.when(going, at["words"]).otherwise(0) + 1
         equal_words = F.when(going, at["same"]).otherwise(0) + same.cast("int")
         better = score > at["best"]
+        passage = at["passage"] + same.cast("int") - word["left"].cast("int")
         return F.struct(
             score.alias("score"), words.alias("words"), equal_words.alias("same"),
             F.greatest(score, at["best"]).alias("best"),
             F.when(better, words).otherwise(at["best_words"]).alias("best_words"),
             F.when(better, equal_words).otherwise(at["best_same"]).alias("best_same"),
+            (at["all_same"] + same.cast("int")).alias("all_same"),
+            passage.alias("passage"), F.greatest(passage, at["best_passage"]).alias("best_passage"),
         )
 
-    return F.aggregate(equal, zero, step, lambda at: F.struct(at["best_words"].alias("words"), at["best_same"].alias("equal_words")))
+    def leaked(at: Column) -> Column:
+        size = F.size(item)
+
+        def stretch(words: Column, same: Column, least: Column) -> Column:
+            return F.when((words >= least) & (same >= MIN_EQUAL * words), F.struct(words.alias("words"), same.alias("equal_words")))
+
+        return F.array_max(F.array(
+            stretch(at["best_words"], at["best_same"], F.least(F.lit(MIN_WORDS), size)),
+            stretch(F.least(F.lit(PASSAGE), size), at["best_passage"], F.lit(0)),
+            stretch(size, at["all_same"], F.lit(0)),
+        ))
+
+    return F.aggregate(equal, zero, step, leaked)
 
 
 def overlaps(docs: DataFrame, tests: DataFrame, key: str | Column = "doc_id", text: str = "text", item: str = "item_id",
@@ -102,12 +126,9 @@ def overlaps(docs: DataFrame, tests: DataFrame, key: str | Column = "doc_id", te
         # Neighbouring seeds of one alignment hit together; the first of them is enough.
         hits = hits.where(~F.coalesce(F.col("seed_before") == before, F.lit(False)))
         hits = hits.join(F.broadcast(block), "item_id").select(
-            "key", "item_id", _longest_overlap(F.col("words"), F.col("item_words"), F.col("at") - F.col("item_at")).alias("overlap"),
-            F.size("item_words").alias("item_size"))
-        hits = hits.where((F.col("overlap.words") >= F.least(F.lit(MIN_WORDS), F.col("item_size")))
-                          & (F.col("overlap.equal_words") >= MIN_EQUAL * F.col("overlap.words")))
+            "key", "item_id", _longest_overlap(F.col("words"), F.col("item_words"), F.col("at") - F.col("item_at")).alias("overlap"))
         found = hits if found is None else found.union(hits)
-    return found.groupBy("key", "item_id").agg(F.max("overlap").alias("overlap")).select(
+    return found.groupBy("key", "item_id").agg(F.max("overlap").alias("overlap")).where("overlap is not null").select(
         "key", "item_id", F.col("overlap.words").alias("words"), F.col("overlap.equal_words").alias("equal_words"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -113,6 +114,19 @@ def test_leaks_are_found_through_changed_words(spark, docs, none):
     assert decontamination.overlaps(none, tests).isEmpty() and decontamination.overlaps(docs, tests.where("item_id < 0")).isEmpty()
 
 
+def test_short_items_are_found_wherever_words_were_changed(spark):
+    item = prose(60, 15).split()
+    longer = prose(61, 20).split()
+    places = [c for n in range(4) for c in itertools.combinations(range(15), n)]
+    # Four changes in the middle of 20 words leave no 15 words in a row that are 80% equal, but the whole is.
+    texts = [["changed" if i in c else w for i, w in enumerate(item)] for c in places]
+    texts.append(["changed" if i in (5, 10, 13, 14) else w for i, w in enumerate(longer)])
+    rows = spark.createDataFrame([(i, " ".join([prose(62, 9), *t, prose(63, 9)])) for i, t in enumerate(texts)], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(longer))], "item_id long, text string")
+    found = {r["key"]: (r["item_id"], r["words"] - r["equal_words"]) for r in decontamination.overlaps(rows, tests).collect()}
+    assert found == {i: (1, len(c)) for i, c in enumerate(places)} | {len(places): (2, 4)}
+
+
 def test_budgets_share_what_small_sources_cannot_take():
     assert mixing.budgets({"a": 10, "b": 100, "c": 190}, {"a": 1, "b": 1, "c": 1}) == {"a": 30.0, "b": 135.0, "c": 135.0}
     assert mixing.budgets({}, {}) == {}
