@@ -29,14 +29,16 @@ HEADINGS = frozenset(f"h{i}" for i in range(1, 7))
 #: Elements that an opening tag ends without their own closing tag.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
-#: Elements that never belong to an article, by tag, role or a word of their class or id.
+#: Elements that never belong to an article, by tag, role or one of their class names or id.
 ASIDE_TAGS = frozenset("nav header footer aside form button dialog menu head".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|sidebar|side|aside|related|share|"
-    r"sharing|social|comments?|replies|respond|disqus|notices?|cookies?|consent|popup|modal|newsletter|subscri\w+|signup|login|"
-    r"widget|toolbar|pagination|pager|masthead|copyright|disclaimer)(?=$|[\s_\d-])", re.I)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_WORD = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu[a-z]*|breadcrumbs?|header|footer|sidebar|side|aside|related|"
+         r"share|sharing|social|comments?|replies|respond|disqus|notices?|cookies?|consent|popup|modal|newsletter|subscri[a-z]+|signup|"
+         r"login|widget|toolbar|pagination|pager|masthead|copyright|disclaimer)")
+#: A whole name: "has-sidebar" or "sidebar-right" tell how a wrapper is laid out, and the article is inside it.
+ASIDE_NAME = re.compile(
+    rf"(?:(?:site|main|primary|secondary|top|bottom|post)[_-])?{_WORD}(?:[_-]?\d+|[_-](?:{_WORD}|list|area|section|box|bar))*", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 class Node:
@@ -53,8 +55,10 @@ def _is_aside(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if name.lower() == "hidden" or (value.lower() in ASIDE_ROLES if name.lower() == "role" else ASIDE_NAMES.search(value)):
+        name, value = name.lower(), "".join(values).strip()
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "role" and value.lower() in ASIDE_ROLES:
+            return True
+        if name in ("class", "id") and any(map(ASIDE_NAME.fullmatch, value.split())):
             return True
     return False
 

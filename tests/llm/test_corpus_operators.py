@@ -240,6 +240,16 @@ def test_article_without_its_surroundings():
     assert [html_text.main_text(h) for h in (None, "", "just text", "<div><nav>x</nav></div>")] == ["", "", "just text", ""]
 
 
+def test_wrappers_that_only_mention_asides_keep_their_article():
+    text = prose(70, 40)
+    for shown in ('style="overflow:hidden"', 'aria-hidden="false"', 'class="content has-sidebar"', "class='no-sidebar wide'", 'data-hidden="x"',
+                  'class="sidebar-right"', 'title="class=menu hidden"', 'data-role="menu"'):
+        assert html_text.main_text(f"<body><div {shown}><p>{text}</p></div></body>") == text, shown
+    for aside in ("hidden", 'HIDDEN=""', 'aria-hidden="true"', 'class="wide sidebar"', "id=comments", 'class="cookie-notice"', 'role="menu"',
+                  'class="site-footer"', 'class="ad_2"'):
+        assert html_text.main_text(f"<body><div {aside}><p>{prose(71, 60)}</p></div><div><p>{text}</p></div></body>") == text, aside
+
+
 def test_classifier_on_held_out_texts(spark, docs):
     good = [(i, prose(i, 80), 1) for i in range(120)]
     bad = [(i, re.sub(r"(\w+)", r"\1### ", prose(i, 80)), 0) for i in range(120, 200)]
