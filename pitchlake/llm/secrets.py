@@ -42,9 +42,17 @@ CANDIDATE = Form("random", r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 #: than by chance ordinary text uses the symbols (their number times the sum of squared shares, less 1).
 ENCODINGS = (
     ("0123456789abcdef", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", 0.8),
+    ("0123456789ABCDEF", r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", 0.8),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"^[A-Z]+$", 0.8),
+    ("abcdefghijklmnopqrstuvwxyz", r"^[a-z]+$", 0.8),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", 1.1),
-    ("0123456789abcdefghijklmnopqrstuvwxyz", r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", 1.3),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 2.2),
+    ("0123456789abcdefghijklmnopqrstuvwxyz", r"^(?=.*[a-z])[0-9a-z]+$", 1.3),
+    ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"^(?=.*[A-Z])[0-9A-Z]+$", 1.3),
+    ("0123456789abcdefghijklmnopqrstuvwxyz+/", r"^(?=.*[a-z])[0-9a-z+/_-]+$", 1.4),
+    ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ+/", r"^(?=.*[A-Z])[0-9A-Z+/_-]+$", 1.4),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", r"^[A-Za-z]+$", 1.6),
+    # Whatever is left.
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", r"^.+$", 2.2),
 )
 #: Largest share of false alarms among the reported strings, and standard errors at which the other tests reject.
 FALSE_SHARE = 0.01
@@ -82,7 +90,7 @@ def _sum(values: Column, of=lambda x: x) -> Column:
 
 
 def _coded(found: Column) -> Column:
-    """``values``: places of the symbols in the alphabet of the narrowest encoding that fits; null if none does."""
+    """``values``: places of the symbols in the alphabet of the narrowest encoding that fits."""
     alphabet, uneven = F.lit(None).cast("string"), F.lit(None).cast("double")
     for symbols, form, extra in reversed(ENCODINGS):
         fits = found["text"].rlike(form)
@@ -90,7 +98,7 @@ def _coded(found: Column) -> Column:
     symbols = F.filter(F.split(F.translate(found["text"], "-_", "+/"), ""), lambda c: c != "")
     return F.struct(
         found["start"].alias("start"), found["end"].alias("end"), F.length(alphabet).alias("k"), uneven.alias("uneven"),
-        F.when(alphabet.isNotNull(), F.transform(symbols, lambda c: F.position(c, alphabet) - 1)).alias("values"),
+        F.transform(symbols, lambda c: F.position(c, alphabet) - 1).alias("values"),
     )
 
 
@@ -125,9 +133,8 @@ def _tested(x: Column) -> Column:
 
 
 def randomness(text: Column) -> Column:
-    """Long strings of a known encoding with the ``level`` at which they look random."""
-    coded = F.filter(F.transform(spans(text, CANDIDATE), _coded), lambda x: x["values"].isNotNull())
-    return F.transform(F.transform(coded, _measured), _tested)
+    """Long strings with the ``level`` at which they look random."""
+    return F.transform(F.transform(F.transform(spans(text, CANDIDATE), _coded), _measured), _tested)
 
 
 def least_level(tested: DataFrame) -> int:

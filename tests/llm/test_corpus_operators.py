@@ -218,6 +218,17 @@ def test_secrets_known_and_random(spark, docs, none):
     assert secrets.find(docs).count() == docs.count() and secrets.find(none).isEmpty()
 
 
+def test_random_strings_of_every_alphabet_are_found(spark):
+    r = random.Random(10)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [digits + "ABCDEF", upper + digits, lower + digits + "-_", upper + digits + "-_", upper + lower, lower, upper]
+    # Made-up credentials.
+    texts = ["see " + "".join(r.choice(a) for _ in range(120)) + " there" for a in alphabets]
+    found = secrets.find(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    assert {x["key"]: x["s"] for x in found.select("key", secrets.listed(F.col("random")).alias("s")).collect()} == {
+        i: "random:4:124" for i in range(len(texts))}
+
+
 def test_chunked_token_counts_equal_the_library(docs):
     counter = token_counts.ChunkedCounter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 300, 10)
     r = random.Random(2)
