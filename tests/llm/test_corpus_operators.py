@@ -229,6 +229,25 @@ def test_random_strings_of_every_alphabet_are_found(spark):
         i: "random:4:124" for i in range(len(texts))}
 
 
+def test_keys_of_usual_length_are_found_among_many_names(spark):
+    r = random.Random(11)
+    words = ("request handler session default timeout value parser internal message queue update index buffer network address "
+             "customer order history payment service factory builder response header version context manager").split()
+    names = set()
+    while len(names) < 6000:
+        some = r.sample(words, r.randint(3, 6))
+        number = str(r.randint(1, 99)) if r.random() < 0.5 else ""
+        names.add(r.choice(("".join(map(str.title, some)), "_".join(some), "_".join(some).upper(), "-".join(some), "".join(some))) + number)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    # Made-up credentials.
+    keys = ["".join(r.choice(a) for _ in range(n)) for a in (upper + lower + digits, lower + digits, upper + digits, digits + "ABCDEF")
+            for n in (20, 24, 32, 40, 64) for _ in range(5)]
+    rows = spark.createDataFrame(list(enumerate(keys + sorted(names))), "doc_id int, text string")
+    found = [x["key"] for x in secrets.find(rows).where("size(random) > 0 or size(known) > 0").select("key").collect()]
+    assert sum(i < len(keys) for i in found) >= 0.9 * len(keys)
+    assert sum(i >= len(keys) for i in found) <= 1
+
+
 def test_chunked_token_counts_equal_the_library(docs):
     counter = token_counts.ChunkedCounter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 300, 10)
     r = random.Random(2)
