@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm import (
+    collocations,
     decontamination,
     html_text,
     mixing,
@@ -102,3 +103,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", F.coalesce(quality_classifier.held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
                          quality_classifier.score(docs, voters).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
