@@ -237,7 +237,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) ->
         # The longest phrases are all that is counted after these steps.
         if step <= (LONGEST - 1) * shards:
             known = frequent(spark.read.schema(NUMBERS).parquet(counted).where(F.col("size") < LONGEST), least)
-            for size, at in entries(known):
+            for size, at in entries(known)[:-1]:
                 new = at[since[size - 1][at] == NEVER]
                 since[size - 1][new] = step
                 if len(new):
