@@ -36,8 +36,8 @@ TOP = 2000
 #: A phrase gives way to a longer one that holds it and has this share of its occurrences.
 SHARE = 50
 
-#: Entries of the table of frequent phrases, which every task holds (16 MB for each length).
-SLOTS = 1 << 24
+#: Entries of the table of frequent phrases, which every task holds (4 MB for each length).
+SLOTS = 1 << 22
 NEVER = 255
 #: Bytes of text and distinct phrases that a task works on at a time.
 CHUNK, HELD = 1 << 21, 3_000_000
@@ -232,7 +232,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) ->
         shared = spark.sparkContext.broadcast(since)
         counts = count_active(corpus.where(F.col("shard") == step % shards).select("lang", "text"), shared, step, shards)
         counts.write.mode("append").parquet(counted)
-        shared.unpersist()
+        shared.destroy()
         step += 1
         # The longest phrases are all that is counted after these steps.
         if step <= (LONGEST - 1) * shards:
