@@ -50,7 +50,7 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 #: A random number for each byte, and an odd base: together they hash words by a polynomial.
 CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
-NUMBERS = "size tinyint, key bigint, n bigint"
+NUMBERS = "size tinyint, key bigint, begin tinyint, n bigint"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -127,13 +127,16 @@ def slots(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sums of their counts."""
-    keys, counts = (np.concatenate(x) for x in zip(*parts))
+Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def summed(parts: list[Counts]) -> Counts:
+    """Distinct keys, the step from which each is counted, and the sums of their counts."""
+    keys, begin, counts = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], begin[order[first]], np.add.reduceat(counts[order], first)
 
 
 def count_active(shard: DataFrame, since, step: int, shards: int) -> DataFrame:
@@ -142,15 +145,13 @@ def count_active(shard: DataFrame, since, step: int, shards: int) -> DataFrame:
     ``since`` is a broadcast list of tables: the step from which a phrase of each length is known to be frequent.
     Size 0 stands for the language itself with all its words.
     """
-    def active(begin: np.ndarray) -> np.ndarray:
-        return (begin <= step) & (step < begin + shards)
-
-    def rows(size: int, parts) -> Iterator[pa.RecordBatch]:
-        keys, counts = summed(parts)
+    def rows(size: int, parts: list[Counts]) -> Iterator[pa.RecordBatch]:
+        keys, begin, counts = summed(parts)
         for i in range(0, len(keys), 200_000):
-            k = keys[i:i + 200_000]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(k), size, np.int8)), pa.array(k.view(np.int64)),
-                                              pa.array(counts[i:i + 200_000])], ["size", "key", "n"])
+            part = slice(i, i + 200_000)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys[part]), size, np.int8)), pa.array(keys[part].view(np.int64)),
+                 pa.array(begin[part].astype(np.int8)), pa.array(counts[part])], ["size", "key", "begin", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {size: [] for size in range(LONGEST + 1)}
@@ -158,13 +159,14 @@ def count_active(shard: DataFrame, since, step: int, shards: int) -> DataFrame:
         for _, words in read_words(batches):
             begin = np.zeros(len(words.keys) + 1, np.int16)
             if step < shards:
-                held[0].append((np.array([words.language]), np.array([len(words.keys)])))
+                held[0].append((np.array([words.language]), begin[:1], np.array([len(words.keys)])))
             for size, keys, whole in words.phrases():
                 begin = np.maximum(begin[:-1], begin[1:])
-                found = np.unique(keys[whole & active(begin)], return_counts=True)
-                if len(found[0]):
-                    held[size].append(found)
-                    weight[size] += len(found[0])
+                at = np.flatnonzero(whole & (begin <= step) & (step < begin + shards))
+                if len(at):
+                    found, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
+                    held[size].append((found, begin[at[first]], counts))
+                    weight[size] += len(found)
                     if weight[size] > HELD:
                         held[size] = [summed(held[size])]
                         weight[size] = len(held[size][0][0])
@@ -180,10 +182,6 @@ def count_active(shard: DataFrame, since, step: int, shards: int) -> DataFrame:
     return shard.mapInArrow(count, NUMBERS)
 
 
-def frequent(counts: DataFrame, least: int) -> DataFrame:
-    return counts.groupBy("size", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-
-
 def entries(phrases: DataFrame) -> list[tuple[int, np.ndarray]]:
     """For each length, where the phrases stand in the table of frequent ones: at most ``SLOTS`` numbers."""
     found = phrases.select("size", F.col("key").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).distinct().toArrow()
@@ -222,27 +220,25 @@ def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) ->
     language is ``und``, and repeated rows count again.
     """
     spark = docs.sparkSession
-    folder, counted = fresh_folder(spark, "phrase-shards"), fresh_folder(spark, "phrase-counts")
+    folder = fresh_folder(spark, "phrase-shards")
     docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
                 (F.monotonically_increasing_id() % shards).alias("shard")).write.partitionBy("shard").parquet(folder)
     corpus = spark.read.schema("lang string, text string, shard long").parquet(folder)
     since = [np.full(SLOTS, NEVER, np.uint8) for _ in range(LONGEST - 1)]
-    step, last = 0, shards - 1
+    step, last, total = 0, shards - 1, spark.createDataFrame([], NUMBERS)
     while step <= last:
         shared = spark.sparkContext.broadcast(since)
         counts = count_active(corpus.where(F.col("shard") == step % shards).select("lang", "text"), shared, step, shards)
-        counts.write.mode("append").parquet(counted)
-        shared.destroy()
         step += 1
-        # The longest phrases are all that is counted after these steps.
-        if step <= (LONGEST - 1) * shards:
-            known = frequent(spark.read.schema(NUMBERS).parquet(counted).where(F.col("size") < LONGEST), least)
-            for size, at in entries(known)[:-1]:
-                new = at[since[size - 1][at] == NEVER]
-                since[size - 1][new] = step
-                if len(new):
-                    last = step + shards - 1
-    total = write_and_reread(frequent(spark.read.schema(NUMBERS).parquet(counted), least), "frequent-phrases")
+        # Phrases that are still rare after their cycle are done with.
+        total = write_and_reread(counts.union(total).groupBy("size", "key").agg(F.min("begin").alias("begin"), F.sum("n").alias("n")).where(
+            (F.col("n") >= least) | (F.col("begin") + shards > step)), "phrase-counts")
+        shared.destroy()
+        for size, at in entries(total.where((F.col("n") >= least) & (F.col("size") < LONGEST)))[:-1]:
+            new = at[since[size - 1][at] == NEVER]
+            since[size - 1][new] = step
+            if len(new):
+                last = step + shards - 1
     wanted = np.zeros((LONGEST, SLOTS), bool)
     for size, at in entries(total):
         wanted[size - 1, at] = True
