@@ -38,6 +38,10 @@ SHARE = 50
 
 #: Entries of the table of frequent phrases, which every task holds (4 MB for each length).
 SLOTS = 1 << 22
+#: Bits of the table by which phrases are found again to be named (4 MB for each length).
+MARKS = 1 << 25
+#: Parts in which the shards are stored.  Most phrases are named from the first alone.
+PARTS = 8
 NEVER = 255
 #: Bytes of text and distinct phrases that a task works on at a time.
 CHUNK, HELD = 1 << 21, 3_000_000
@@ -123,8 +127,8 @@ def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]
                 start = end
 
 
-def slots(keys: np.ndarray) -> np.ndarray:
-    return (keys & np.uint64(SLOTS - 1)).astype(np.int64)
+def slot(keys: np.ndarray, slots: int) -> np.ndarray:
+    return (keys & np.uint64(slots - 1)).astype(np.int64)
 
 
 Counts = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -174,7 +178,7 @@ def count_active(shard: DataFrame, since, step: int, shards: int) -> DataFrame:
                             yield from rows(size, held[size])
                             held[size], weight[size] = [], 0
                 if size < LONGEST:
-                    begin = np.where(whole, since.value[size - 1][slots(keys)], NEVER).astype(np.int16)
+                    begin = np.where(whole, since.value[size - 1][slot(keys, SLOTS)], NEVER).astype(np.int16)
         for size, parts in held.items():
             if parts:
                 yield from rows(size, parts)
@@ -182,20 +186,26 @@ def count_active(shard: DataFrame, since, step: int, shards: int) -> DataFrame:
     return shard.mapInArrow(count, NUMBERS)
 
 
-def entries(phrases: DataFrame) -> list[tuple[int, np.ndarray]]:
-    """For each length, where the phrases stand in the table of frequent ones: at most ``SLOTS`` numbers."""
-    found = phrases.select("size", F.col("key").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).distinct().toArrow()
+def entries(phrases: DataFrame, slots: int) -> list[tuple[int, np.ndarray]]:
+    """For each length, where the phrases stand in a table of so many entries."""
+    found = phrases.select("size", F.col("key").bitwiseAND(slots - 1).cast("int").alias("slot")).distinct().toArrow()
     return [(size, found["slot"].filter(pc.equal(found["size"], size)).to_numpy()) for size in range(1, LONGEST + 1)]
 
 
-def name_phrases(corpus: DataFrame, wanted) -> DataFrame:
-    """``size``, ``key``, ``lang`` and ``phrase`` of all phrases in the broadcast table ``wanted`` (by length), repeated between tasks."""
+def name_phrases(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The counted ``phrases`` that occur in ``corpus``, with ``lang`` and ``phrase``."""
+    marks = np.zeros((LONGEST, MARKS // 8), np.uint8)
+    for size, at in entries(phrases, MARKS):
+        np.bitwise_or.at(marks[size - 1], at >> 3, (1 << (at & 7)).astype(np.uint8))
+    wanted = corpus.sparkSession.sparkContext.broadcast(marks)
+
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {size: np.zeros(0, np.uint64) for size in range(LONGEST + 1)}
         for language, words in read_words(batches):
             found = [(0, np.array([words.language]), None)]
             for size, keys, whole in words.phrases():
-                at = np.flatnonzero(whole & wanted.value[size - 1][slots(keys)])
+                place = slot(keys, MARKS)
+                at = np.flatnonzero(whole & (wanted.value[size - 1][place >> 3] >> (place & 7) & 1).astype(bool))
                 found.append((size, keys[at], at))
             for size, keys, at in found:
                 keys, first = np.unique(keys, return_index=True)
@@ -208,7 +218,8 @@ def name_phrases(corpus: DataFrame, wanted) -> DataFrame:
                         [pa.array(np.full(n, size, np.int8)), pa.array(keys[new].view(np.int64)), pa.array([language] * n), phrase],
                         ["size", "key", "lang", "phrase"])
 
-    return corpus.mapInArrow(name, "size tinyint, key bigint, lang string, phrase string")
+    names = corpus.mapInArrow(name, "size tinyint, key bigint, lang string, phrase string").distinct()
+    return write_and_reread(names.join(phrases, ["size", "key"]), "phrase-names")
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) -> DataFrame:
@@ -222,30 +233,26 @@ def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) ->
     spark = docs.sparkSession
     folder = fresh_folder(spark, "phrase-shards")
     docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
-                (F.monotonically_increasing_id() % shards).alias("shard")).write.partitionBy("shard").parquet(folder)
-    corpus = spark.read.schema("lang string, text string, shard long").parquet(folder)
+                (F.monotonically_increasing_id() % PARTS).alias("part")).write.partitionBy("part").parquet(folder)
+    corpus = spark.read.schema("lang string, text string, part long").parquet(folder)
     since = [np.full(SLOTS, NEVER, np.uint8) for _ in range(LONGEST - 1)]
     step, last, total = 0, shards - 1, spark.createDataFrame([], NUMBERS)
     while step <= last:
         shared = spark.sparkContext.broadcast(since)
-        counts = count_active(corpus.where(F.col("shard") == step % shards).select("lang", "text"), shared, step, shards)
+        counts = count_active(corpus.where(F.col("part") % shards == step % shards).select("lang", "text"), shared, step, shards)
         step += 1
         # Phrases that are still rare after their cycle are done with.
         total = write_and_reread(counts.union(total).groupBy("size", "key").agg(F.min("begin").alias("begin"), F.sum("n").alias("n")).where(
             (F.col("n") >= least) | (F.col("begin") + shards > step)), "phrase-counts")
         shared.destroy()
-        for size, at in entries(total.where((F.col("n") >= least) & (F.col("size") < LONGEST)))[:-1]:
+        for size, at in entries(total.where((F.col("n") >= least) & (F.col("size") < LONGEST)), SLOTS)[:-1]:
             new = at[since[size - 1][at] == NEVER]
             since[size - 1][new] = step
             if len(new):
                 last = step + shards - 1
-    wanted = np.zeros((LONGEST, SLOTS), bool)
-    for size, at in entries(total):
-        wanted[size - 1, at] = True
-    names = name_phrases(corpus.select("lang", "text"), spark.sparkContext.broadcast(wanted))
-    names = names.join(total, ["size", "key"]).groupBy("size", "key").agg(
-        F.first("n").alias("n"), F.first("lang").alias("lang"), F.first("phrase").alias("phrase"))
-    return names.select("lang", "phrase", F.col("size").cast("int").alias("size"), "n")
+    common = name_phrases(corpus.where("part = 0").select("lang", "text"), total)
+    others = name_phrases(corpus.where("part > 0").select("lang", "text"), total.join(common, ["size", "key"], "left_anti"))
+    return common.union(others).select("lang", "phrase", F.col("size").cast("int").alias("size"), "n")
 
 
 def score(phrases: DataFrame) -> DataFrame:
@@ -276,8 +283,11 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST, shards: in
         "lang", F.explode(F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))).alias("phrase"),
         "n").groupBy("lang", "phrase").agg(F.max("n").alias("longest"))
     words = phrases.where("size = 0").select("lang", "n")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = F.desc("score"), F.desc("a"), "phrase"
+    # The best of each slice first, so that no task orders all phrases of a language.
+    sliced = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(64))).orderBy(*order)
     kept = score(phrases).join(inside, ["lang", "phrase"], "left").where(
         F.col("longest").isNull() | (100 * F.col("longest") < SHARE * F.col("a")))
-    return kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(words, "lang").select(
+    kept = kept.withColumn("place", F.row_number().over(sliced)).where(F.col("place") <= top)
+    return kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top).join(words, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
