@@ -44,7 +44,7 @@ MARKS = 1 << 25
 PARTS = 8
 NEVER = 255
 #: Bytes of text and distinct phrases that a task works on at a time.
-CHUNK, HELD = 1 << 21, 3_000_000
+CHUNK, HELD = 1 << 21, 2_000_000
 
 SPACE, BREAK = 1, 2
 KIND = np.zeros(256, np.uint8)

@@ -16,6 +16,7 @@ from pitchlake.llm import (
     sharding,
     simhash,
     token_counts,
+    toxicity,
 )
 from pitchlake.session import read_table
 
@@ -108,3 +109,12 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strongest phrases of two and three words in each language."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside a held-out quarter."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    lexicon = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(docs, lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
