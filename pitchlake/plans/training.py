@@ -324,6 +324,16 @@ def final_model_for(spark: SparkSession, tables_dir: str, trials: int = 8, seed:
                              key=rows_key("holdout", tables_dir, TRAIN_SEASON, seed))
 
 
+def final_model_of_silver(spark: SparkSession, silver: DataFrame, tables_dir: str, trials: int = 8, seed: int = 42) -> FinalModel:
+    """The final model for the 2024 rows of a silver table built from the feeds in ``tables_dir``; trained once, then reused."""
+    key = "|".join(["feeds", tables_dir, *map(str, store.entries(table_path(tables_dir, "game_feeds")))])
+    folder = _artifact_folder(spark, "final", key, trials, seed, PRODUCTION.to_json(), TRAIN_SEASON, boosting.METHOD, tuning.SEARCH_SPACE)
+    if store.exists(os.path.join(folder, SUMMARY_FILE)):
+        return load_final_model(spark, folder)
+    rows = cohort.training_rows(silver).where(F.col("season") == TRAIN_SEASON)
+    return train_final_model(splits.holdout_split(rows, seed=seed), folder, trials=trials, seed=seed, key=key)
+
+
 def run_tune_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return final_model_for(spark, tables_dir).trials
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.operators.ranks import running_totals
+from pitchlake.operators.ranks import running_totals, same_keys
 from pitchlake.session import write_and_reread
 
 BRONZE_COLUMNS = [
@@ -48,26 +48,26 @@ def game_pk_of(doc: Column) -> Column:
     return F.when(is_int | is_digits, F.try_variant_get(raw, "$", "bigint"))
 
 
-def _one_per_path(records: DataFrame, order) -> DataFrame:
-    """The first version of each path.  Only files with several versions are moved to be compared."""
+def _one_per(records: DataFrame, keys: list[str], order) -> DataFrame:
+    """The first file version of each key.  Only files whose key repeats are moved to be compared."""
     # Stored, so that Spark knows how few they are when it plans the joins.
     repeated = write_and_reread(
-        records.groupBy(F.col("file_path").alias("_path")).agg(F.count("*").alias("n")).where("n > 1").select("_path"),
-        "repeated-paths")
-    same = F.col("file_path").eqNullSafe(F.col("_path"))
-    w = Window.partitionBy("file_path").orderBy(*order)
+        records.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count("*").alias("n")).where("n > 1").drop("n"),
+        "repeated-files")
+    same = same_keys(records, repeated, {k: f"_{k}" for k in keys})
+    w = Window.partitionBy(*keys).orderBy(*order)
     versions = records.join(repeated, same, "left_semi").withColumn("_rn", F.row_number().over(w))
     return records.join(repeated, same, "left_anti").unionByName(versions.where(F.col("_rn") == 1).drop("_rn"))
 
 
 def earliest_version_per_path(records: DataFrame) -> DataFrame:
     """Keep one version of each file path: the earliest landed."""
-    return _one_per_path(records, [F.col("file_modification_time").asc()])
+    return _one_per(records, ["file_path"], [F.col("file_modification_time").asc()])
 
 
 def latest_version_per_path(records: DataFrame) -> DataFrame:
     """Keep the latest version of each path (ties: the larger file)."""
-    return _one_per_path(records, [F.col("file_modification_time").desc(), F.col("file_size").desc()])
+    return _one_per(records, ["file_path"], [F.col("file_modification_time").desc(), F.col("file_size").desc()])
 
 
 def to_bronze_rows(records: DataFrame, batch_time: datetime) -> DataFrame:
@@ -120,6 +120,14 @@ def latest_feed_per_game(records: DataFrame) -> DataFrame:
     )
 
 
+def current_documents(records: DataFrame) -> DataFrame:
+    """The file versions that ``latest_feed_per_game`` chooses, each once, with their bodies."""
+    chosen = write_and_reread(latest_feed_per_game(records).select(
+        F.col("file_path").alias("_path"), F.col("file_modification_time").alias("_time")), "current-feeds")
+    found = records.join(chosen, same_keys(records, chosen, {"file_path": "_path", "file_modification_time": "_time"}), "left_semi")
+    return _one_per(found, ["file_path", "file_modification_time"], [F.col("file_size").desc()])
+
+
 def schedule_entries(docs: DataFrame) -> DataFrame:
     """Every scheduled game entry with its document-order sort keys."""
     doc = parse_body(F.col("body"))
