@@ -53,6 +53,7 @@ ENCODINGS = (
     ("0123456789abcdefghijklmnopqrstuvwxyz+/", r"^(?=.*[a-z])[0-9a-z+/_-]+$"),
     ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ+/", r"^(?=.*[A-Z])[0-9A-Z+/_-]+$"),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", r"^[A-Za-z]+$"),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", r"^[A-Za-z0-9]+$"),
     # Whatever is left.
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", r"^.+$"),
 )
@@ -97,17 +98,23 @@ def _table(values: list[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def _coded(found: Column) -> Column:
-    """``values``: places of the symbols in the alphabet of the narrowest encoding that fits; ``places``: in that of all symbols."""
-    alphabet, encoding = F.lit(None).cast("string"), F.lit(None).cast("int")
-    for i, (symbols, form) in reversed(list(enumerate(ENCODINGS))):
+def _encoded(found: Column) -> Column:
+    """The narrowest encoding that fits a string: its number and symbols.  A step of its own, so that it is sought once per string."""
+    symbols, encoding = F.lit(None).cast("string"), F.lit(None).cast("int")
+    for i, (own, form) in reversed(list(enumerate(ENCODINGS))):
         fits = found["text"].rlike(form)
-        alphabet, encoding = F.when(fits, symbols).otherwise(alphabet), F.when(fits, i).otherwise(encoding)
-    symbols = F.filter(F.split(F.translate(found["text"], "-_", "+/"), ""), lambda c: c != "")
+        symbols, encoding = F.when(fits, own).otherwise(symbols), F.when(fits, i).otherwise(encoding)
+    text = F.filter(F.split(F.translate(found["text"], "-_", "+/"), ""), lambda c: c != "")
+    return F.struct(found["start"].alias("start"), found["end"].alias("end"), encoding.alias("encoding"), symbols.alias("alphabet"),
+                    text.alias("symbols"))
+
+
+def _coded(found: Column) -> Column:
+    """``values``: places of the symbols in the alphabet of their encoding; ``places``: in that of all symbols."""
     return F.struct(
-        found["start"].alias("start"), found["end"].alias("end"), F.length(alphabet).alias("k"), encoding.alias("encoding"),
-        F.transform(symbols, lambda c: F.position(c, alphabet) - 1).alias("values"),
-        F.transform(symbols, lambda c: F.position(c, F.lit(SYMBOLS)) - 1).alias("places"),
+        found["start"].alias("start"), found["end"].alias("end"), F.length(found["alphabet"]).alias("k"), found["encoding"].alias("encoding"),
+        F.transform(found["symbols"], lambda c: F.position(c, found["alphabet"]) - 1).alias("values"),
+        F.transform(found["symbols"], lambda c: F.position(c, F.lit(SYMBOLS)) - 1).alias("places"),
     )
 
 
@@ -129,7 +136,7 @@ def _measured(x: Column) -> Column:
     v, k = x["values"], x["k"]
     counts = F.transform(F.array_distinct(v), lambda s: F.size(F.filter(v, lambda y: y == s)))
     return F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), k.alias("k"), x["encoding"].alias("encoding"), F.size(v).alias("n"),
+        x["start"].alias("start"), x["end"].alias("end"), k.alias("k"), x["encoding"].alias("encoding"), F.size(v).cast("double").alias("n"),
         _as_text(x["places"]).alias("as_text"),
         _sum(counts, lambda c: c * c).alias("pairs"),
         F.size(F.filter(v, lambda y: 2 * y >= k)).alias("high"),
@@ -151,7 +158,7 @@ def _tested(x: Column) -> Column:
     runs_error = F.when(runs_var > 0, F.abs(x["runs"] - 1 - both / n) / F.sqrt(runs_var)).otherwise(MOST_ERRORS + 1)
     spread = n * x["squares"] - x["sum"] * x["sum"]
     link = F.when(spread > 0, (n * x["neighbours"] - x["sum"] * x["sum"]) / spread).otherwise(1.0)
-    random = (chi_error <= MOST_ERRORS) & (runs_error <= MOST_ERRORS) & (F.abs(link + 1 / (n - 1.0)) * F.sqrt(n.cast("double")) <= MOST_ERRORS)
+    random = (chi_error <= MOST_ERRORS) & (runs_error <= MOST_ERRORS) & (F.abs(link + 1 / (n - 1.0)) * F.sqrt(n) <= MOST_ERRORS)
     # The encoding was chosen by the string itself, which each of them may have made likelier.
     likelier = -n * F.log10(k.cast("double")) - x["as_text"] - log10(len(ENCODINGS))
     level = F.when(random, F.greatest(F.lit(0.0), F.least(F.lit(400.0), 10 * likelier))).otherwise(0.0)
@@ -162,7 +169,10 @@ def _tested(x: Column) -> Column:
 
 def randomness(text: Column) -> Column:
     """Long strings with the ``level`` at which they look random."""
-    return F.transform(F.transform(F.transform(spans(text, CANDIDATE), _coded), _measured), _tested)
+    found = spans(text, CANDIDATE)
+    for step in (_encoded, _coded, _measured, _tested):
+        found = F.transform(found, step)
+    return found
 
 
 def least_levels(tested: DataFrame) -> list[int]:
