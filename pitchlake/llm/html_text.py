@@ -19,9 +19,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A "<" with another one before its ">" is text, so no page is searched twice for an end that does not come.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -38,29 +39,55 @@ _WORD = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu[
 #: A whole name: "has-sidebar" or "sidebar-right" tell how a wrapper is laid out, and the article is inside it.
 ASIDE_NAME = re.compile(
     rf"(?:(?:site|main|primary|secondary|top|bottom|post)[_-])?{_WORD}(?:[_-]?\d+|[_-](?:{_WORD}|list|area|section|box|bar))*", re.I)
+#: Names and tags that are left out even where hardly any other text is on the page.
+NEVER_MAIN = re.compile(r"nav|menu|comment|repl|respond|disqus|cookie|consent|breadcrumb|footer|pag", re.I)
+WRAPPERS = frozenset(("form", "aside", "header"))
 ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
+#: Share of a page's text with which an element is no longer taken to stand beside the article.
+MOSTLY = 0.9
+
+
 class Node:
-    __slots__ = ("tag", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "loose", "headed")
 
     def __init__(self, tag: str, parent: Node | None, aside: bool = False) -> None:
-        self.tag, self.parent, self.aside = tag, parent, aside
+        self.tag, self.parent, self.aside, self.loose = tag, parent, aside, False
+        self.headed = False  # inside an article, whose header holds its headline
         self.parts: list[Node | str] = []
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
+def _is_aside(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element stands beside the article, and whether it may hold the article all the same."""
     if tag in ASIDE_TAGS:
-        return True
+        return True, tag in WRAPPERS
     if tag in ("html", "body", "main", "article") or not attributes:
-        return False
+        return False, False
+    loose = False
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).strip()
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "role" and value.lower() in ASIDE_ROLES:
-            return True
-        if name in ("class", "id") and any(map(ASIDE_NAME.fullmatch, value.split())):
-            return True
-    return False
+            return True, False
+        if name in ("class", "id"):
+            for found in filter(ASIDE_NAME.fullmatch, value.split()):
+                if NEVER_MAIN.search(found):
+                    return True, False
+                loose = True
+    return loose, loose
+
+
+def _open_wrappers(nodes: list[Node]) -> None:
+    """Take elements for part of the page that hold nearly all its text, such as a form around everything."""
+    held = {id(n): sum(len(p.strip()) for p in n.parts if isinstance(p, str)) for n in nodes}
+    for n in reversed(nodes[1:]):
+        if not n.aside or n.loose:
+            held[id(n.parent)] += held[id(n)]
+    beside = {id(nodes[0]): False}
+    for n in nodes[1:]:
+        beside[id(n)] = beside[id(n.parent)] or n.aside and not n.loose
+        if n.loose and not beside[id(n)] and held[id(n)] > MOSTLY * held[id(nodes[0])]:
+            n.aside = False
 
 
 def parse(html: str) -> tuple[Node, list[Node]]:
@@ -89,7 +116,11 @@ def parse(html: str) -> tuple[Node, list[Node]]:
                 at = node.parent
                 while tag == "tr" and at.tag in ENDS["tr"]:
                     at = at.parent
-        node = Node(tag, at, _is_aside(tag, m[4]))
+        node = Node(tag, at)
+        node.aside, node.loose = _is_aside(tag, m[4])
+        if tag == "header" and at.headed:
+            node.aside = False
+        node.headed = at.headed or tag in ("article", "main")
         at.parts.append(node)
         nodes.append(node)
         if tag not in VOID and not m[4].endswith("/"):
@@ -127,6 +158,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root, nodes = parse(html)
+    _open_wrappers(nodes)
     body = _measure(nodes)
     sums = {id(n): sum(p.density for p in n.parts if isinstance(p, Node) and not p.aside) for n in nodes}
     inside = [n for n in nodes if n.chars and not n.aside]
