@@ -57,7 +57,9 @@ class Voters:
         return _unit(_unit(terms) @ self.directions)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        """Share of label 1 among the nearest, between 0 and 1; the overall share where nothing is similar."""
+        """Share of label 1 among the nearest, between 0 and 1; the overall share where nothing is similar, and 0.5 without voters."""
+        if not len(self.labels):
+            return np.full(len(texts), 0.5)
         scores = []
         for start in range(0, len(texts), BLOCK):
             near = self.place(texts[start:start + BLOCK]) @ self.vectors.T
@@ -72,12 +74,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def fit(texts: list[str | None], labels: list[int]) -> Voters:
-    """Directions and vectors of labelled texts; needs at least one."""
-    if not texts:
-        raise ValueError("there are no labelled documents to learn from")
-    terms = np.array([term_counts(t) for t in texts], np.float32)
-    rarity = np.log((1 + len(texts)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
+def fit(terms: np.ndarray, labels: list[int]) -> Voters:
+    """Directions and vectors of labelled documents, given the ``term_counts`` of each; without any, there are no voters."""
+    terms = np.asarray(terms, np.float32).reshape(-1, TERMS + 2)
+    rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
     weighted = _unit(terms * rarity)
     _, vectors = np.linalg.eigh(weighted.T @ weighted)
     directions = np.ascontiguousarray(vectors[:, ::-1][:, :DIRECTIONS])
@@ -98,8 +98,11 @@ def fit_sample(docs: DataFrame, labels: DataFrame, label: str = "quality", size:
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
         .select("doc_id", F.col(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(size)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(size).collect()
-    return fit([r["text"] for r in rows], [r["label"] for r in rows])
+    # Texts stay on the executors; a document's counts take 8 KB, however long it is.
+    counts = F.pandas_udf(lambda texts: texts.map(lambda text: term_counts(text).tobytes()), "binary")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", "label", counts("text").alias("counts")).orderBy("doc_id", "label", "counts").limit(size).collect()
+    return fit(np.array([np.frombuffer(r["counts"], np.float32) for r in rows]), [r["label"] for r in rows])
 
 
 def score(docs: DataFrame, voters: Voters, text: str = "text") -> Column:
