@@ -166,17 +166,25 @@ def apply_repairs(numbered: DataFrame, repairs: DataFrame) -> DataFrame:
     """The repaired turns: ``conv_id``, ``at`` (from 0), ``edit``, ``role`` and ``text``.  Inserted turns have an empty text."""
     def edits(batches):
         for batch in batches:
+            ids, parts, held = [], [], 0
             for conv, audit in zip(batch["conv_id"], batch["audit"]):
-                letters = np.array(list(audit), dtype="U1")
-                place = np.cumsum(letters != "I")[letters != "D"]
-                edit = letters[letters != "D"]
-                at = np.arange(len(edit))
+                letters = np.frombuffer(audit.encode(), "S1")
+                kept = letters != b"D"
+                at = np.arange(kept.sum())
                 # An odd number of turns starts with a system message.
-                role = np.where((at - len(edit) % 2) % 2 == 0, "user", "assistant")
-                for i in range(0, len(at), 100_000):
-                    part = slice(i, i + 100_000)
-                    yield pd.DataFrame({"conv_id": conv, "at": at[part], "edit": edit[part], "new_role": role[part],
-                                        "place": np.where(edit[part] == "I", 0, place[part])})
+                parts.append((at, letters[kept], (at - len(at) % 2) % 2, np.where(letters == b"I", 0, np.cumsum(letters != b"I"))[kept]))
+                ids += [conv] * len(at)
+                held += len(at)
+                if held > 100_000:
+                    yield table(ids, parts)
+                    ids, parts, held = [], [], 0
+            if parts:
+                yield table(ids, parts)
+
+    def table(ids, parts):
+        at, edit, role, place = map(np.concatenate, zip(*parts))
+        return pd.DataFrame({"conv_id": pd.Series(ids, dtype=object), "at": at, "edit": edit.astype("U1"),
+                             "new_role": np.array(["user", "assistant"])[role], "place": place})
 
     kind_of_id = numbered.schema["conv_id"].dataType.simpleString()
     steps = repairs.select("conv_id", "audit").mapInPandas(edits, f"conv_id {kind_of_id}, at long, edit string, new_role string, place long")

@@ -289,5 +289,21 @@ def test_classifier_on_held_out_texts(spark, docs):
     assert scored.where((F.col("s") >= 0.3) != (F.col("quality") == 1)).isEmpty() and scored.count() > 20
     scores = [r[0] for r in docs.select(quality_classifier.score(docs, voters)).collect()]
     assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
-    with pytest.raises(ValueError):
-        quality_classifier.fit([], [])
+    empty = quality_classifier.fit_sample(docs.select("doc_id", "text"), rows.select("doc_id", "quality").where("doc_id < 0"))
+    assert [r[0] for r in docs.select(quality_classifier.score(docs, empty)).collect()] == [0.5] * docs.count()
+
+
+def test_very_long_random_strings_are_scanned(spark):
+    r = random.Random(9)
+    text = "x " + "".join(r.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(100_000))
+    found = secrets.find(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(x["start"], x["end"]) for x in found["random"]] == [(2, 100_002)]
+
+
+def test_articles_survive_wrappers_stray_marks_and_headers():
+    body = "<p>" + "A sentence of the article, with some words. " * 8 + "</p>"
+    for page in (f"<form action=x><nav><a>Home</a></nav><div>{body}</div></form>", f"<div class='widget'>{body}</div><footer>f</footer>",
+                 f"<header>Site</header><article>{body}</article><div class=comments>{body * 9}</div>"):
+        assert html_text.main_text(page) == ("A sentence of the article, with some words. " * 8).strip()
+    assert html_text.main_text(f"<header>Site</header><article><header><h1>News</h1></header>{body}</article>").startswith("News\n")
+    assert len(html_text.main_text("<p>" + "a<b " * 250_000)) == 999_999
