@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators import calibration, cohort, events, monitoring, registry, reports, splits
+from pitchlake.operators import calibration, cohort, events, monitoring, registry, reports, splits, trace
 from pitchlake.session import read_table, run_timestamp, write_and_reread
 from pitchlake.sources import feeds
 
@@ -238,3 +238,16 @@ def run_calibration_by_pitch_type(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_pitcher_season_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pitcher_season_trend(_log(spark, tables_dir))
+
+
+def run_trace_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every game from schedule to the champion's predictions, with the pitches that each stage holds."""
+    records = read_table(spark, tables_dir, "game_feeds")
+    documents = write_and_reread(
+        feeds.to_bronze_rows(feeds.current_documents(records), run_timestamp())
+        .withColumn("document_game", feeds.game_pk_of(F.col("data"))), "current-documents")
+    champion = registry.resolve_model_alias(read_table(spark, tables_dir, "model_versions")).where(F.col("alias") == "champion")
+    return trace.trace_games(
+        feeds.schedule_entries(read_table(spark, tables_dir, "schedule_docs")), records,
+        documents.select(F.col("document_game").alias("game_pk")), events.pitch_events(documents),
+        _release(spark, tables_dir), _log(spark, tables_dir), champion)

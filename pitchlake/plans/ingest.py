@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators import reports
+from pitchlake.operators import cohort, events, reports
 from pitchlake.session import fresh_folder, read_table, run_timestamp, table_path
 from pitchlake.sources import feeds, release, tables
 from pitchlake.streaming import feeds as feed_streams
@@ -163,3 +163,26 @@ def run_release_csv_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_release_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return release.release_schema_check(read_table(spark, tables_dir, "release_pitches"))
+
+
+def extend_release_silver(export: DataFrame, records: DataFrame, silver_path: str) -> DataFrame:
+    """One silver table of the whole export plus the fastballs of games that only the feeds have.
+
+    A game comes from one side: the export's rows stay as they are, and feeds of
+    games it holds are not even parsed for pitches.  Reports the seasons covered.
+    """
+    release.require_release_schema(export)
+    documents = feeds.current_documents(records, besides=export)
+    added = cohort.fastball_cohort(events.silver_pitches(feeds.to_bronze_rows(documents, run_timestamp())))
+    same_types = added.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in export.schema.fields])
+    tables.replace_table(export.unionByName(same_types), silver_path)
+    silver = export.sparkSession.read.parquet(silver_path)
+    coverage = [r.asDict() for r in reports.season_coverage(silver).collect()]
+    log.info("extend_release_silver %s", json.dumps({"silver_table": silver_path, "season_coverage": coverage}, default=str))
+    return silver
+
+
+def run_extend_release_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extend_release_silver(
+        read_table(spark, tables_dir, "release_pitches"), read_table(spark, tables_dir, "game_feeds"),
+        os.path.join(fresh_folder(spark, "extended-release"), "silver_pitches"))

@@ -120,9 +120,15 @@ def latest_feed_per_game(records: DataFrame) -> DataFrame:
     )
 
 
-def current_documents(records: DataFrame) -> DataFrame:
-    """The file versions that ``latest_feed_per_game`` chooses, each once, with their bodies."""
-    chosen = write_and_reread(latest_feed_per_game(records).select(
+def current_documents(records: DataFrame, besides: DataFrame | None = None) -> DataFrame:
+    """The file versions that ``latest_feed_per_game`` chooses, each once, with their bodies.
+
+    Games that ``besides`` lists in ``game_pk`` are left out.
+    """
+    latest = latest_feed_per_game(records)
+    if besides is not None:
+        latest = latest.join(besides.select("game_pk").distinct(), "game_pk", "left_anti")
+    chosen = write_and_reread(latest.select(
         F.col("file_path").alias("_path"), F.col("file_modification_time").alias("_time")), "current-feeds")
     found = records.join(chosen, same_keys(records, chosen, {"file_path": "_path", "file_modification_time": "_time"}), "left_semi")
     return _one_per(found, ["file_path", "file_modification_time"], [F.col("file_size").desc()])

@@ -34,19 +34,27 @@ def has_rows(path: str) -> bool:
     return bool(entries(path))
 
 
-def read_text(path: str) -> str:
+def read_bytes(path: str) -> bytes:
     files, place = _open(path)
     stream = files.open(place)
     try:
-        return SparkSession.active()._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return bytes(SparkSession.active()._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
     finally:
         stream.close()
 
 
-def write_text(path: str, text: str) -> None:
+def write_bytes(path: str, content: bytes) -> None:
     files, place = _open(path)
     stream = files.create(place, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def read_text(path: str) -> str:
+    return read_bytes(path).decode()
+
+
+def write_text(path: str, text: str) -> None:
+    write_bytes(path, text.encode())
