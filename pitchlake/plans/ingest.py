@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators import cohort, events, reports
-from pitchlake.session import fresh_folder, read_table, run_timestamp, table_path
+from pitchlake.session import fresh_folder, read_table, run_timestamp, table_path, write_and_reread
 from pitchlake.sources import feeds, release, tables
 from pitchlake.streaming import feeds as feed_streams
 from pitchlake.streaming import summaries
@@ -186,3 +186,18 @@ def run_extend_release_silver(spark: SparkSession, tables_dir: str) -> DataFrame
     return extend_release_silver(
         read_table(spark, tables_dir, "release_pitches"), read_table(spark, tables_dir, "game_feeds"),
         os.path.join(fresh_folder(spark, "extended-release"), "silver_pitches"))
+
+
+def publish_release(records: DataFrame, path: str) -> DataFrame:
+    """Publish the fastballs of every game's current feed as text files, and prove that they read back unchanged."""
+    silver = events.silver_pitches(feeds.to_bronze_rows(feeds.current_documents(records), run_timestamp()))
+    pitches = write_and_reread(cohort.fastball_cohort(silver).select(
+        *[F.col(name).cast(kind).alias(name) for name, kind in release.PUBLISHED_COLUMNS]), "release")
+    release.write_published(pitches, path)
+    published = release.read_published(records.sparkSession, path)
+    release.require_same_rows(pitches, published)
+    return published
+
+
+def run_publish_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_release(read_table(spark, tables_dir, "game_feeds"), os.path.join(fresh_folder(spark, "published"), "pitches"))

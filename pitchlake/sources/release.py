@@ -24,6 +24,17 @@ INTEGER_IDS = {"game_pk", "at_bat_index", "pitch_number", "pitcher_id"}
 NUMERIC_TARGET = "pitch_rv"
 
 
+# Ids and labels of the published export are wider than those of silver.
+PUBLISHED_TYPES = {"game_pk": "bigint", "pitcher_id": "bigint", NUMERIC_TARGET: "double"}
+PUBLISHED_COLUMNS = [(name, PUBLISHED_TYPES.get(name, kind)) for name, kind in RELEASE_CONTRACT]
+
+# Published text keeps one row to a line: a backslash and line breaks are written as
+# two characters, and \\N alone stands for null.  The backslash comes first here, last in reading.
+TEXT_MARKS = [("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")]
+PUBLISHED_FORMAT = {"header": True, "nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False,
+                    "ignoreTrailingWhiteSpace": False}
+
+
 class ReleaseSchemaError(ValueError):
     """The export's columns or types do not match the silver contract."""
 
@@ -69,3 +80,32 @@ def require_release_schema(df: DataFrame) -> None:
     if bad:
         detail = ", ".join(f"{r['column_name']} ({r['status']})" for r in bad)
         raise ReleaseSchemaError(f"release export refused: {detail}")
+
+
+def _replaced(df: DataFrame, marks: list[tuple[str, str]]) -> DataFrame:
+    def replaced(column):
+        for old, new in marks:
+            column = F.replace(column, F.lit(old), F.lit(new))
+        return column
+
+    return df.select(*[replaced(F.col(n)).alias(n) if kind == "string" else n for n, kind in df.dtypes])
+
+
+def write_published(pitches: DataFrame, path: str) -> None:
+    """Replace the export at ``path`` by these rows, as comma-separated text with a header in each file."""
+    _replaced(pitches, TEXT_MARKS).write.mode("overwrite").options(**PUBLISHED_FORMAT).csv(path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a published export, each value as it was before it was written."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in PUBLISHED_COLUMNS)
+    stored = spark.read.schema(schema).options(**PUBLISHED_FORMAT).csv(path)
+    return _replaced(stored, [(new, old) for old, new in reversed(TEXT_MARKS)])
+
+
+def require_same_rows(left: DataFrame, right: DataFrame) -> None:
+    """Fail unless both hold the same rows, each as often."""
+    counted = left.withColumn("_copies", F.lit(1)).unionByName(right.withColumn("_copies", F.lit(-1)))
+    differing = counted.groupBy(*left.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0").limit(1)
+    if not differing.isEmpty():
+        raise ReleaseSchemaError("the published export does not read back as it was written")
