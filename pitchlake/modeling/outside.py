@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake import store
+from pitchlake.operators.cohort import finite
 
 # Executors need not have this module to run a model made here.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,11 +43,6 @@ class LinearModel:
         return total
 
 
-def finite(column: str):
-    """True for a number that is neither null, NaN nor infinite."""
-    return F.coalesce(F.abs(F.col(column)) < F.lit(float("inf")), F.lit(False))
-
-
 def fit_linear(rows: DataFrame, inputs: list[str], target: str) -> LinearModel:
     """Least squares over the rows where all inputs and the target are finite.
 

@@ -31,6 +31,11 @@ def present(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
 
+def finite(c: str) -> Column:
+    """True for a number that is neither null, NaN nor infinite."""
+    return F.coalesce(F.abs(F.col(c)) < F.lit(float("inf")), F.lit(False))
+
+
 def complete_condition(numeric=NUMERIC_INPUTS, categorical=CATEGORICAL_INPUTS, target=TARGET) -> Column:
     cond = present(target)
     for c in numeric:

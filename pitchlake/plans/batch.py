@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators import calibration, cohort, events, monitoring, registry, reports, splits, trace
+from pitchlake.operators import calibration, cohort, events, monitoring, registry, reports, similarity, splits, trace
 from pitchlake.session import read_table, run_timestamp, write_and_reread
 from pitchlake.sources import feeds
 
@@ -251,3 +251,7 @@ def run_trace_games(spark: SparkSession, tables_dir: str) -> DataFrame:
         feeds.schedule_entries(read_table(spark, tables_dir, "schedule_docs")), records,
         documents.select(F.col("document_game").alias("game_pk")), events.pitch_events(documents),
         _release(spark, tables_dir), _log(spark, tables_dir), champion)
+
+
+def run_similar_pitchers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.similar_pitchers(_release(spark, tables_dir))

@@ -29,7 +29,7 @@ PUBLISHED_TYPES = {"game_pk": "bigint", "pitcher_id": "bigint", NUMERIC_TARGET:
 PUBLISHED_COLUMNS = [(name, PUBLISHED_TYPES.get(name, kind)) for name, kind in RELEASE_CONTRACT]
 
 # Published text keeps one row to a line: a backslash and line breaks are written as
-# two characters, and \\N alone stands for null.  The backslash comes first here, last in reading.
+# two characters, and \N alone stands for null.  The backslash comes first here, last in reading.
 TEXT_MARKS = [("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")]
 PUBLISHED_FORMAT = {"header": True, "nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": False,
                     "ignoreTrailingWhiteSpace": False}

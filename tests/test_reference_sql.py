@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from pitchlake import reference_sql
+from pitchlake.operators import similarity
 from pitchlake.plans import batch, ingest, monitor
+from pitchlake.session import read_table
 
 from .conftest import duck_views
 from .helpers import close_enough, duck_rows, spark_rows
@@ -47,6 +49,7 @@ JOBS = {
     "resolve_model_alias": batch.run_resolve_model_alias,
     "upsert_prediction_history": monitor.run_upsert_prediction_history,
     "model_version_comparison": batch.run_model_version_comparison,
+    "similar_pitchers": batch.run_similar_pitchers,
 }
 
 STREAMED = {
@@ -72,3 +75,10 @@ def test_streamed_job_equals_batch_statement(spark, small_tables, name):
     got, cols = spark_rows(STREAMED[name](spark, small_tables))
     expected = duck_rows(duck_views(small_tables), reference_sql.load(name), cols)
     assert close_enough(got, expected), name
+
+
+def test_similar_pitchers_with_few_pitches_equal_statement(spark, tables):
+    """The small tables hold few pitchers with 250 fastballs, so the bar is lowered on both sides."""
+    got, cols = spark_rows(similarity.similar_pitchers(read_table(spark, tables, "release_pitches"), least=10))
+    expected = duck_rows(duck_views(tables), reference_sql.load("similar_pitchers").replace(">= 250", ">= 10"), cols)
+    assert close_enough(got, expected) and len(got) > 50
