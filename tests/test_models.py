@@ -84,6 +84,21 @@ def test_trees_do_not_depend_on_how_rows_are_spread(spark, shape):
     assert _nodes(boosting.fit(train, settings)) == _nodes(boosting.fit(train.repartition(3), settings))
 
 
+@pytest.mark.parametrize("shape", [{"max_depth": 4}, {"max_depth": None, "num_leaves": 9}])
+def test_few_rows_are_boosted_in_one_block_with_the_same_trees(spark, monkeypatch, shape):
+    train = training.prepare(planted(spark, n=500), CONTRACT).rows("train").repartition(3)
+    settings = boosting.BoostedTrees(n_estimators=3, learning_rate=0.3, subsample=0.8, colsample_bytree=0.7, **shape)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 100)
+    spread = _nodes(boosting.fit(train, settings))
+    monkeypatch.undo()
+
+    def refuse(*_):
+        raise AssertionError("few rows must not cost a job for each tree level")
+
+    monkeypatch.setattr(boosting, "_boost_partitions", refuse)
+    assert _nodes(boosting.fit(train, settings)) == spread
+
+
 def test_leaf_budget_and_smallest_leaf_hold(spark, scratch):
     train = training.prepare(planted(spark, n=500), CONTRACT).rows("train")
     model = boosting.fit(train, boosting.BoostedTrees(n_estimators=4, max_depth=None, num_leaves=6, min_child_samples=25))
