@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.operators import calibration, cohort, events, monitoring, registry, reports, similarity, splits, trace
-from pitchlake.session import read_table, run_timestamp, write_and_reread
+from pitchlake.session import read_table, run_timestamp, whole_documents, write_and_reread
 from pitchlake.sources import feeds
 
 PREDICTION_LOG = "prediction_log"
@@ -243,9 +243,10 @@ def run_pitcher_season_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_trace_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every game from schedule to the champion's predictions, with the pitches that each stage holds."""
     records = read_table(spark, tables_dir, "game_feeds")
-    documents = write_and_reread(
-        feeds.to_bronze_rows(feeds.current_documents(records), run_timestamp())
-        .withColumn("document_game", feeds.game_pk_of(F.col("data"))), "current-documents")
+    with whole_documents(spark):
+        documents = write_and_reread(
+            feeds.to_bronze_rows(feeds.current_documents(records), run_timestamp())
+            .withColumn("document_game", feeds.game_pk_of(F.col("data"))), "current-documents")
     champion = registry.resolve_model_alias(read_table(spark, tables_dir, "model_versions")).where(F.col("alias") == "champion")
     return trace.trace_games(
         feeds.schedule_entries(read_table(spark, tables_dir, "schedule_docs")), records,

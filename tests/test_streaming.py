@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pitchlake.operators import events, monitoring, reports
-from pitchlake.plans.ingest import FeedTables
+from pitchlake.plans.batch import run_trace_games
+from pitchlake.plans.ingest import FeedTables, refresh_silver
+from pitchlake.session import work_root
 from pitchlake.sources import feeds
 from pitchlake.streaming import feeds as feed_streams
 from pitchlake.streaming import summaries
@@ -112,3 +116,26 @@ def test_stream_daily_quality_counts_late_rows_in_their_day(spark, scratch):
     log.where(F.col("scored_at") <= day).write.mode("append").parquet(folder)
     got = summaries.stream_daily_quality(spark, spark.readStream.schema(log.schema).parquet(folder), out, ckpt)
     assert spark_rows(got)[0] == spark_rows(monitoring.model_quality(log))[0]
+
+
+def _document_fields(folder):
+    """How the stored files lay out the ``data`` column."""
+    return {tuple(sorted(f.name for f in pq.read_schema(path).field("data").type))
+            for path in glob.glob(os.path.join(folder, "part-*.parquet"))}
+
+
+def test_bronze_tables_keep_each_document_in_one_piece(spark, scratch):
+    landing, streamed, rebuilt = (os.path.join(scratch, x) for x in ("landing", "streamed", "rebuilt"))
+    _land(spark, landing, [record(7400 + i, game_doc(7400 + i)) for i in range(6)])
+    _ingest(spark, landing, FeedTables(streamed))
+    refresh_silver(spark, spark.read.parquet(landing), FeedTables(rebuilt))
+    assert _document_fields(FeedTables(streamed).bronze) == {("metadata", "value")}
+    assert _document_fields(FeedTables(rebuilt).bronze) == {("metadata", "value")}
+
+
+def test_traced_documents_are_stored_in_one_piece(spark, small_tables):
+    stored = os.path.join(work_root(spark), "current-documents-*")
+    before = set(glob.glob(stored))
+    run_trace_games(spark, small_tables)
+    new = set(glob.glob(stored)) - before
+    assert new and all(_document_fields(folder) == {("metadata", "value")} for folder in new)
