@@ -26,6 +26,12 @@ def in_folders(spark, small_tables, tmp_path_factory) -> str:
     return folder
 
 
+def test_ingest_takes_every_landed_path(spark, small_tables, in_folders):
+    expected = spark.read.parquet(os.path.join(small_tables, "game_feeds.parquet")).select("file_path").distinct()
+    taken = ingest.run_ingest_feed_files(spark, in_folders).select("file_path")
+    assert spark_rows(taken)[0] == spark_rows(expected)[0]
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_folders_give_the_rows_of_single_files(spark, small_tables, in_folders, job):
     expected, columns = spark_rows(job(spark, small_tables))
