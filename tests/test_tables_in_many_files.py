@@ -13,6 +13,7 @@ from .helpers import spark_rows
 TABLES = ["game_feeds", "schedule_docs", "release_pitches", "prediction_log", "model_versions"]
 JOBS = [
     monitor.run_drift_report,
+    monitor.run_monitor_predictions,
     ingest.run_feeds_to_silver,
 ]
 
