@@ -14,6 +14,7 @@ TABLES = ["game_feeds", "schedule_docs", "release_pitches", "prediction_log", "m
 JOBS = [
     monitor.run_drift_report,
     monitor.run_monitor_predictions,
+    monitor.run_refresh_monitor_metrics,
     ingest.run_feeds_to_silver,
 ]
 
