@@ -16,6 +16,7 @@ JOBS = [
     monitor.run_monitor_predictions,
     monitor.run_refresh_monitor_metrics,
     ingest.run_feeds_to_silver,
+    ingest.run_silver_from_bronze_stream,
 ]
 
 
