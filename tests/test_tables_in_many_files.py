@@ -15,6 +15,7 @@ JOBS = [
     monitor.run_drift_report,
     monitor.run_monitor_predictions,
     monitor.run_refresh_monitor_metrics,
+    monitor.run_stream_daily_quality,
     ingest.run_feeds_to_silver,
     ingest.run_silver_from_bronze_stream,
 ]
