@@ -18,6 +18,7 @@ JOBS = [
     monitor.run_stream_daily_quality,
     ingest.run_feeds_to_silver,
     ingest.run_silver_from_bronze_stream,
+    ingest.run_stream_pitch_type_summary,
 ]
 
 
