@@ -128,6 +128,29 @@ def test_first_split_is_the_best_of_all_cuts():
     assert boosting.trees.leaf_values(tree, plan)[1] == pytest.approx(residual[low].sum() / (low.sum() + 2.0))
 
 
+@pytest.mark.parametrize("rows", [40, 5000])
+def test_one_count_of_several_features_gives_the_histogram_of_each(rows):
+    """Few rows are counted feature by feature, many for several features at once."""
+    rng = np.random.default_rng(4)
+    bins = np.stack([rng.integers(0, size, rows) for size in (2, 6, 1, 2, 6)]).astype(np.uint16)
+    residual = rng.integers(-50, 50, rows).astype(float)
+    assert len(boosting.trees.pack(bins)) == 1
+    plan = boosting.BoostedTrees(max_bins=6).plan(5, 1.0)
+    tree = boosting.trees.new_tree()
+    boosting.trees._split(tree, 0, (1, 2, 0.0, 0.0))
+    found = boosting.trees.histograms((bins, np.arange(rows, dtype=np.uint64), residual), tree, [2, 1], plan, 0)
+    for place, inside in enumerate([bins[1] > 2, bins[1] <= 2]):
+        for feature, value in itertools.product(range(5), range(6)):
+            here = inside & (bins[feature] == value)
+            assert found[place, feature, value].tolist() == [here.sum(), residual[here].sum()]
+
+
+def test_a_million_rows_need_no_job_for_each_tree_level(spark):
+    block = np.zeros((2, 3), np.uint16), np.arange(3, dtype=np.uint64), np.zeros(3)
+    blocks = spark.sparkContext.parallelize([block] * 6, 6)
+    assert [len(ids) for _, ids, _ in boosting._joined(blocks, 1_200_000).collect()] == [18]
+
+
 def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark):
     rows = planted(spark, n=400)
     prepared = training.prepare(rows, CONTRACT)
