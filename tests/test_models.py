@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+import threading
 
 import numpy as np
 import pytest
@@ -151,6 +152,23 @@ def test_a_million_rows_need_no_job_for_each_tree_level(spark):
     assert [len(ids) for _, ids, _ in boosting._joined(blocks, 1_200_000).collect()] == [18]
 
 
+def test_a_model_is_scored_while_others_still_grow(spark, monkeypatch):
+    prepared, scored = training.prepare(planted(spark, n=50), CONTRACT), threading.Event()
+
+    class Model:
+        def transform(self, rows):
+            return rows
+
+    def fit(_, setting, __):
+        assert setting == "quick" or scored.wait(20)
+        return Model()
+
+    monkeypatch.setattr(training, "fit_model", fit)
+    monkeypatch.setattr(training, "metrics", lambda rows: scored.set() or {"rmse": 1.0})
+    _, scores = training.fit_and_score(prepared, ["slow", "quick"], parallelism=2)
+    assert scores == [{"test": {"rmse": 1.0}}] * 2
+
+
 def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark):
     rows = planted(spark, n=400)
     prepared = training.prepare(rows, CONTRACT)
