@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import random
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
@@ -139,3 +140,24 @@ def test_traced_documents_are_stored_in_one_piece(spark, small_tables):
     run_trace_games(spark, small_tables)
     new = set(glob.glob(stored)) - before
     assert new and all(_document_fields(folder) == {("metadata", "value")} for folder in new)
+
+
+def test_few_documents_are_read_and_stored_at_once(spark, scratch, monkeypatch):
+    """Long documents must not fill the memory of the task that reads them."""
+    rng, seen = random.Random(1), []
+    # Made-up documents of random text, which do not compress well.
+    files = [record(i, {"gamePk": i, "note": rng.randbytes(50_000).hex()}) for i in range(600)]
+    spark.createDataFrame(files, RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landed")
+    earliest = feeds.earliest_version_per_path
+
+    def noted(batch):
+        seen.append(int(batch.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize")))
+        return earliest(batch)
+
+    monkeypatch.setattr(feeds, "earliest_version_per_path", noted)
+    before = spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+    feed_streams.ingest_feed_files(feed_streams.file_record_stream(spark, f"{scratch}/landed"), f"{scratch}/bronze", f"{scratch}/checkpoint", BATCH_TIME)
+    assert seen and max(seen) <= 100 and spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == before
+    stored = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch}/bronze/*.parquet")]
+    assert sum(m.num_rows for m in stored) == 600
+    assert max(m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)) < 400
