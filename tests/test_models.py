@@ -152,6 +152,19 @@ def test_a_million_rows_need_no_job_for_each_tree_level(spark):
     assert [len(ids) for _, ids, _ in boosting._joined(blocks, 1_200_000).collect()] == [18]
 
 
+@pytest.mark.parametrize("rows_per_block", [10_000, 1])
+def test_settings_are_scored_as_their_models_would_be(spark, monkeypatch, rows_per_block):
+    prepared = training.prepare(planted(spark, n=400), CONTRACT)
+    prepared.frame = prepared.frame.repartition(3)
+    settings = [boosting.BoostedTrees(n_estimators=n, learning_rate=0.3, max_depth=3, subsample=0.8) for n in (3, 6)]
+    _, expected = training.fit_and_score(prepared, settings)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", rows_per_block)
+    # Trials may number hundreds of thousands of nodes, so none may become a model in the driver.
+    monkeypatch.setattr(boosting, "_as_mllib", None)
+    for score, wanted in zip(training.score_settings([(prepared, s) for s in settings]), expected):
+        assert score["test"] == pytest.approx(wanted["test"])
+
+
 def test_a_model_is_scored_while_others_still_grow(spark, monkeypatch):
     prepared, scored = training.prepare(planted(spark, n=50), CONTRACT), threading.Event()
 
