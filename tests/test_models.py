@@ -129,6 +129,23 @@ def test_first_split_is_the_best_of_all_cuts():
     assert boosting.trees.leaf_values(tree, plan)[1] == pytest.approx(residual[low].sum() / (low.sum() + 2.0))
 
 
+@pytest.mark.parametrize("shape", [{"max_depth": 5}, {"max_depth": None, "num_leaves": 12}])
+def test_rows_are_followed_while_a_tree_grows(shape):
+    """Rows need not start from the root again to find their leaves."""
+    rng = np.random.default_rng(6)
+    bins = rng.integers(0, 8, (4, 3000)).astype(np.uint16)
+    block = bins, rng.integers(0, 2**60, 3000).astype(np.uint64), rng.integers(-50, 50, 3000) + 9.0 * bins[2]
+    plan = boosting.BoostedTrees(subsample=0.8, min_child_samples=5, max_bins=8, **shape).plan(4, 1.0)
+    followed, anew = boosting.trees.Standing(bins), boosting.trees.Standing(bins)
+    grown = boosting.trees.Round(block, boosting.trees.pack(bins), followed, plan, 0)
+    tree = boosting.trees.grow(grown.histograms, plan, 0, followed)
+    assert len(followed.taken) > 1
+    followed.advance(tree)
+    anew.advance(tree)
+    assert followed.node.tolist() == anew.node.tolist()
+    assert all(tree["left"][node] < 0 for node in set(anew.node.tolist()))
+
+
 @pytest.mark.parametrize("rows", [40, 5000])
 def test_one_count_of_several_features_gives_the_histogram_of_each(rows):
     """Few rows are counted feature by feature, many for several features at once."""
