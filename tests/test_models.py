@@ -58,7 +58,9 @@ def test_boosted_trees_beat_the_mean_and_reload_exactly(spark, scratch):
     path = os.path.join(scratch, "model")
     pipeline = training.pipeline_model(prepared, model)
     training.save_model(pipeline, CONTRACT, path)
-    training.check_round_trip(pipeline, path, rows.where("split = 'test'"))
+    reloaded = training.check_round_trip(pipeline, path, rows.where("split = 'test'"))
+    # Plain MLlib models make a Python object for each tree when they are read.
+    assert isinstance(training.trees_of(reloaded), boosting.BoostedModel)
 
 
 def test_settings_name_the_usual_defaults():
